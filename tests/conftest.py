@@ -31,8 +31,9 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-ckpt-"))
+    sc = session.sparkContext
+    if not sc.getConf().get("spark.checkpoint.dir", None) and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

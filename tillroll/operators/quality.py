@@ -38,7 +38,7 @@ def dataset_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_dataset_profile(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_dataset_profile(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Dataset profile with HyperLogLog++ distinct counts (relative error ``rsd``)."""
 
     def approx(c: Column) -> Column:

@@ -19,12 +19,12 @@ _VERSION_PREFIX = "version="
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: intermediate tables must live on
-    storage every executor can reach, never on a machine-local disk.
+    Falls back to a checkpoint folder set with ``SparkContext.setCheckpointDir``.
+    Raises when neither is set: intermediate tables must live on storage every
+    executor can reach, never on a machine-local disk.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return path
@@ -34,7 +34,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.setCheckpointDir`` at the shared folder once."""
     path = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(posixpath.join(path, "rdd"))
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
