@@ -28,7 +28,17 @@ from ..operators import (
     validation,
 )
 from ..sources import csv_lines
-from ..sources.tables import read_csv_text, read_line_removals, read_retail_lines
+from ..sources.sinks import new_work_dir
+from ..sources.tables import (
+    RETAIL_CSV_TEXT,
+    RETAIL_LINES,
+    read_csv_text,
+    read_line_removals,
+    read_retail_lines,
+    table_path,
+)
+from ..streaming import clean_merge, csv_ingest, customer_summary
+from ..streaming import daily_revenue as daily_revenue_stream
 from .context import clean_lines
 
 
@@ -533,3 +543,41 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_products(_clean(spark, data_dir))
+
+
+# Streaming jobs: each run processes every delivery available under data_dir in
+# a fresh work folder of the shared directory, then returns the table it keeps.
+
+
+def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_merge.incremental_clean_merge(
+        spark,
+        table_path(data_dir, RETAIL_LINES),
+        read_line_removals(spark, data_dir),
+        new_work_dir(spark, "incremental_clean_merge"),
+    )
+
+
+def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_revenue_stream.streaming_daily_revenue(
+        spark,
+        table_path(data_dir, RETAIL_LINES),
+        read_line_removals(spark, data_dir),
+        new_work_dir(spark, "streaming_daily_revenue"),
+    )
+
+
+def customer_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_summary.customer_summary_upsert(
+        spark,
+        table_path(data_dir, RETAIL_LINES),
+        read_line_removals(spark, data_dir),
+        new_work_dir(spark, "customer_summary_upsert"),
+    )
+
+
+def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, _ = csv_ingest.stream_csv_ingest(
+        spark, table_path(data_dir, RETAIL_CSV_TEXT), new_work_dir(spark, "stream_csv_ingest")
+    )
+    return raw
