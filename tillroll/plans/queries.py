@@ -39,6 +39,7 @@ from ..sources.tables import (
 )
 from ..streaming import clean_merge, csv_ingest, customer_summary
 from ..streaming import daily_revenue as daily_revenue_stream
+from . import nightly
 from .context import clean_lines
 
 
@@ -581,3 +582,10 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_path(data_dir, RETAIL_CSV_TEXT), new_work_dir(spark, "stream_csv_ingest")
     )
     return raw
+
+
+# The whole nightly run
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nightly.nightly_refresh(spark, data_dir)
