@@ -117,18 +117,13 @@ def clean_row_counts(raw: DataFrame, removals: DataFrame) -> DataFrame:
     """Rows entering cleaning, distinct standardised rows, and rows left after removals."""
     distinct = distinct_lines(standardise_lines(raw))
     kept = apply_removals(distinct, removals)
-    raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    distinct_rows = distinct.agg(F.count(F.lit(1)).alias("distinct_rows"))
-    clean_rows = kept.agg(F.count(F.lit(1)).alias("clean_rows"))
-    return (
-        raw_rows.crossJoin(distinct_rows)
-        .crossJoin(clean_rows)
-        .select(
-            "raw_rows",
-            "distinct_rows",
-            "clean_rows",
-            (F.col("raw_rows") - F.col("clean_rows")).alias("rows_removed"),
-        )
+    distinct_rows = distinct.agg(F.count(F.lit(1))).scalar()
+    clean_rows = kept.agg(F.count(F.lit(1))).scalar()
+    return raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(
+        "raw_rows",
+        distinct_rows.alias("distinct_rows"),
+        clean_rows.alias("clean_rows"),
+        (F.col("raw_rows") - clean_rows).alias("rows_removed"),
     )
 
 

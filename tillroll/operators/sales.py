@@ -41,8 +41,8 @@ def sales_kpis(clean: DataFrame) -> DataFrame:
             F.avg("_units").cast("double").alias("avg_items_per_invoice"),
         )
     )
-    customers = clean.agg(F.count_distinct("customer_id").alias("unique_customers"))
-    products = sale.agg(F.count_distinct("stock_code").alias("unique_products"))
+    customers = clean.agg(F.count_distinct("customer_id")).scalar()
+    products = sale.agg(F.count_distinct("stock_code")).scalar()
     per_customer = (
         sale.where(is_known_customer())
         .groupBy("customer_id")
@@ -52,21 +52,16 @@ def sales_kpis(clean: DataFrame) -> DataFrame:
             F.avg("_rev").cast("double").alias("avg_revenue_per_customer"),
         )
     )
-    return (
-        per_invoice.crossJoin(customers)
-        .crossJoin(products)
-        .crossJoin(per_customer)
-        .select(
-            "total_revenue",
-            "number_invoices",
-            "unique_customers",
-            "unique_products",
-            "avg_invoice_value",
-            "avg_lines_per_invoice",
-            "avg_items_per_invoice",
-            "avg_invoices_per_customer",
-            "avg_revenue_per_customer",
-        )
+    return per_invoice.select(
+        "total_revenue",
+        "number_invoices",
+        customers.alias("unique_customers"),
+        products.alias("unique_products"),
+        "avg_invoice_value",
+        "avg_lines_per_invoice",
+        "avg_items_per_invoice",
+        per_customer.select("avg_invoices_per_customer").scalar().alias("avg_invoices_per_customer"),
+        per_customer.select("avg_revenue_per_customer").scalar().alias("avg_revenue_per_customer"),
     )
 
 
