@@ -157,7 +157,7 @@ def exports_as_raw_lines(exports: DataFrame) -> DataFrame:
 
 
 def nightly_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, concurrent_reports: int = 4
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, concurrent_reports: int = 8
 ) -> DataFrame:
     """Run the whole refresh over the tables in ``data_dir``; list the tables written.
 
