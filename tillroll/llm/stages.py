@@ -1,0 +1,25 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+import gc
+
+from pyspark.sql import DataFrame
+
+from ..sources.sinks import new_work_dir
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    This cuts the lineage, so a lost executor costs a re-read and not a
+    recomputation. Spark deletes shuffle files when the driver's references to
+    them are collected; asking for that here keeps a long job from holding the
+    shuffles of all its finished steps on disk.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
