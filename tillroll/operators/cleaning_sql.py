@@ -158,3 +158,11 @@ WHERE ok AND quantity IS NOT NULL
   AND (v[5] = '' OR invoice_date IS NOT NULL)
   AND (v[6] = '' OR unit_price IS NOT NULL)
 """
+
+QUANTITY_BY_TYPE_SQL = (
+    CLEAN_LINES_CTE
+    + """
+SELECT transaction_type, count(*) AS row_count, min(quantity) AS min_quantity, max(quantity) AS max_quantity
+FROM clean GROUP BY 1
+"""
+)

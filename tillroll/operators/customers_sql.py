@@ -394,6 +394,10 @@ INACTIVE_CUSTOMERS_SQL = (
     CLEAN_LINES_CTE + _ACTIVITY + "SELECT customer_id, last_purchase_date, days_inactive FROM a WHERE days_inactive > 30"
 )
 
+CHURNED_CUSTOMERS_SQL = (
+    CLEAN_LINES_CTE + _ACTIVITY + "SELECT customer_id, last_purchase_date, days_inactive FROM a WHERE days_inactive > 90"
+)
+
 CHURN_RATE_SQL = (
     CLEAN_LINES_CTE
     + _ACTIVITY

@@ -74,6 +74,11 @@ def daily_revenue(clean: DataFrame) -> DataFrame:
     )
 
 
+def avg_daily_revenue(clean: DataFrame) -> DataFrame:
+    """Mean sale revenue per day with sales."""
+    return daily_revenue(clean).agg(F.avg(F.col("daily_revenue").cast("double")).alias("avg_daily_revenue"))
+
+
 def weekly_revenue(clean: DataFrame) -> DataFrame:
     """Sale revenue per (year, Sunday-based week)."""
     return (

@@ -35,6 +35,15 @@ FROM clean WHERE {_SALE} AND invoice_date IS NOT NULL GROUP BY 1
 """
 )
 
+AVG_DAILY_REVENUE_SQL = (
+    CLEAN_LINES_CTE
+    + f"""
+SELECT avg(r) AS avg_daily_revenue FROM (
+  SELECT CAST(sum(line_revenue) AS DOUBLE) AS r FROM clean
+  WHERE {_SALE} AND invoice_date IS NOT NULL GROUP BY CAST(invoice_date AS DATE))
+"""
+)
+
 WEEKLY_REVENUE_SQL = (
     CLEAN_LINES_CTE
     + f"""

@@ -411,6 +411,18 @@ def cohort_cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_cumulative_revenue(_clean(spark, data_dir))
 
 
+def churned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.churned_customers(_clean(spark, data_dir))
+
+
+def avg_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.avg_daily_revenue(_clean(spark, data_dir))
+
+
+def quantity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.quantity_by_type(_clean(spark, data_dir))
+
+
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.inactive_customers(_clean(spark, data_dir))
 
