@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from . import bpe, decontamination, fuzzy_lines, html_text, ngram_join, repeats, toxicity
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
@@ -30,7 +30,7 @@ def tokenizer_file() -> str:
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document; a third of the labels is held out for measuring."""
-    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     lexicon = toxicity.learn(documents, labels.where(~held_out))
     scored = toxicity.with_toxicity(documents.select("doc_id", "text"), lexicon, "score")
@@ -40,7 +40,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of the text decoded from them."""
-    documents = _table(spark, data_dir, "documents")
+    documents = read_table(spark, data_dir, "documents")
     model = bpe.compile_model(documents, tokenizer_file())
     decoded = bpe.decode(bpe.encode(documents, model), model)
     n_tokens = (F.octet_length("ids") / 4).cast("long")
@@ -51,25 +51,25 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles are alike by 85 per cent or more."""
-    return ngram_join.ngram_groups(_table(spark, data_dir, "documents"), words=4, min_percent=85)
+    return ngram_join.ngram_groups(read_table(spark, data_dir, "documents"), words=4, min_percent=85)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 20-word passages that occurred before."""
-    kept = repeats.without_repeats(_table(spark, data_dir, "documents"))
+    kept = repeats.without_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", _digest(F.col("text")).alias("kept_sha256"))
 
 
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
-    texts = html_text.extract_text(_table(spark, data_dir, "pages"))
+    texts = html_text.extract_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in passages of benchmark items, and of which ones."""
-    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = decontamination.with_benchmark_hits(documents, _table(spark, data_dir, "benchmark"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.with_benchmark_hits(documents, read_table(spark, data_dir, "benchmark"))
     ids = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     n_hit = F.size("hit_words").cast("long")
     return found.select(
@@ -80,5 +80,5 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, exactly or nearly."""
-    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return fuzzy_lines.without_repeated_lines(documents)
