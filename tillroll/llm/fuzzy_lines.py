@@ -1,9 +1,9 @@
 """Removal of lines that repeat elsewhere, also with small differences.
 
-A line's MinHash signature is the lowest hashes of its character runs between
-white space, which one fast split finds. Lines that share two of them are
-candidates. Their whole sets of overlapping character shingles are then
-compared. Linked lines form components, and of each the first line stays.
+Each line is described by its character shingles, taken where words start. The
+lowest hashes of the shingles are its MinHash signature; lines that share two of
+them are candidates, whose whole shingle sets are then compared. Linked lines
+form components, and of each component the first line stays.
 """
 
 from __future__ import annotations
@@ -33,8 +33,7 @@ def _shingles(line: Column) -> Column:
 
 
 def _signature(line: Column) -> Column:
-    runs = F.transform(F.split(_folded(line), " "), lambda run: F.xxhash64(run))
-    return F.slice(F.sort_array(F.array_distinct(runs)), 1, _SIGNATURE)
+    return F.slice(F.sort_array(_shingles(line)), 1, _SIGNATURE)
 
 
 def _bands(signature: Column) -> Column:
