@@ -32,6 +32,9 @@ LEXICON_WORDS = 100_000
 # A slice of text tells the corpus count of a word only if it holds it this often.
 MIN_SLICE_COUNT = 3
 
+# Text handled at once; a larger slice repeats more of its words, which are looked up once.
+_SLICE_BYTES = 1 << 21
+
 _END = "</w>"
 
 
@@ -170,7 +173,7 @@ def _count_words(model: dict[str, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut, special = _pieces(model)
         for batch in batches:
-            for _, part in slices(batch.column(0)):
+            for _, part in slices(batch.column(0), _SLICE_BYTES):
                 words = [w for text in part.to_pylist() for w in cut(text) if w not in special and "\0" not in w]
                 counts = pc.value_counts(pa.array(words, pa.string()))
                 often = counts.filter(pc.greater_equal(counts.field("counts"), MIN_SLICE_COUNT))
@@ -237,7 +240,7 @@ def _encode(name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(SparkFiles.get(name))
         for batch in batches:
-            for first, part in slices(batch.column(1)):
+            for first, part in slices(batch.column(1), _SLICE_BYTES):
                 ids, sizes = encode_texts(model, part.to_pylist())
                 packed = _column(ids.astype("<u4"), sizes * 4, pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), packed], ["doc_id", "ids"])
