@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -160,15 +160,41 @@ def _linked(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of classes whose whole sets link, compared exactly."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
-    wanted = texts.join(asked.select("class", "doc_id"), "doc_id").select("class", "text")
-    sets = materialise(wanted.mapInArrow(_sets(words), "class long, grams binary"), "ngram_sets")
     of = lambda side: sets.select(F.col("class").alias(side), F.col("grams").alias(f"grams_{side}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_linked(percent), "a long, b long")
 
 
+def _joined_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare the members of each node until no two that may link are in different groups.
+
+    ``members`` (node, class) are those not yet compared with the whole node. In every
+    round each node's first members meet the later ones of other groups, and are
+    then done. Groups that grow together leave few such pairs in a node of near
+    copies. The number of first members grows fourfold each round, so that
+    a node whose members don't link takes a logarithmic number of rounds.
+    """
+    hubs = 4
+    while True:
+        grouped = members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
+            "node", "class", F.coalesce("component", "class").alias("component")
+        )
+        mixed = grouped.groupBy("node").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        left = materialise(grouped.join(mixed.select("node"), "node"), "ngram_open")
+        if left.isEmpty():
+            return groups
+        place = F.row_number().over(Window.partitionBy("node").orderBy("class"))
+        first = left.withColumn("place", place).where(F.col("place") <= hubs)
+        first = materialise(first.select("node", F.col("class").alias("b"), F.col("component").alias("other")), "ngram_hubs")
+        pairs = left.join(first, "node").where("class > b and component <> other").select(F.col("class").alias("a"), "b").distinct()
+        found = _compared(pairs, sets, percent)
+        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found), "a", "b")
+        done = first.groupBy("node").agg(F.max("b").alias("done"))
+        members = left.join(done, "node").where("class > done").select("node", "class")
+        hubs *= 4
+
+
 def ngram_groups(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -190,22 +216,12 @@ def ngram_groups(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent:
         nodes.sortWithinPartitions("node", "class").mapInArrow(_meetings, "node long, a long, b long"), "ngram_meetings"
     )
     tried = met.select("a", "b").distinct()
-    links = materialise(_verified(tried, classes, texts, words, min_percent), "ngram_links")
-    groups = components(links, "a", "b")
-
-    # Members of a node that are still in different groups may link with each other.
-    members = met.select("node", F.col("a").alias("class")).union(met.select("node", F.col("b").alias("class"))).distinct()
-    grouped = members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
-        "node", "class", F.coalesce("component", "class").alias("component")
-    )
-    open_nodes = grouped.groupBy("node").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    split = materialise(grouped.join(open_nodes.select("node"), "node"), "ngram_open")
-    others = split.select("node", F.col("class").alias("b"), F.col("component").alias("other"))
-    rest = split.withColumnRenamed("class", "a").join(others, "node").where("component < other").select("a", "b").distinct()
-    both_ways = tried.union(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    rest = materialise(rest.join(both_ways, ["a", "b"], "left_anti"), "ngram_rest")
-    if not rest.isEmpty():
-        groups = components(links.union(_verified(rest, classes, texts, words, min_percent)), "a", "b")
+    asked = tried.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
+    wanted = texts.join(asked, "doc_id").dropDuplicates(["class"]).select("class", "text")
+    sets = materialise(wanted.mapInArrow(_sets(words), "class long, grams binary"), "ngram_sets")
+    groups = components(_compared(tried, sets, min_percent), "a", "b")
+    members = met.select("node", F.col("a").alias("class"))
+    groups = _joined_groups(members, groups, sets, min_percent)
 
     placed = paths.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class", "doc_id").alias("group"), F.col("class").isNull().alias("alone")
