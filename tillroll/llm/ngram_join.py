@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
@@ -28,6 +28,10 @@ from .words import LOWER_ASCII, WHITE_SPACE, mix, runs_of, slices, split_words
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
+# N-grams of one block of sets, and of one part of the table that counts overlaps.
+_BLOCK_GRAMS = 1 << 16
+_COLUMNS = 1 << 12
+
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Sorted distinct n-gram hashes of every row; a shorter text is one n-gram."""
@@ -134,7 +138,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             repeated[0] = member[0] == last_class
         last_node, last_class, hub = node[-1], member[-1], hubs[-1]
         keep = (member != hubs) & ~repeated
-        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (node, member, hubs)], ["node", "a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (member, hubs)], ["a", "b"])
 
 
 def _sets(words: int):
@@ -166,33 +170,62 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_linked(percent), "a long, b long")
 
 
-def _joined_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare the members of each node until no two that may link are in different groups.
+def _links_within(percent: int):
+    """Links that connect the sets of one block pair as far as their similarities do."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("grams")]
+        sizes = np.array([len(x) for x in sets])
+        grams, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sets)), sizes)
+        # Only n-grams of several sets can overlap; they are numbered anew, without gaps.
+        shared = uses[column] > 1
+        row, column = row[shared], (np.cumsum(uses > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        overlap = np.zeros((len(sets), len(sets)), np.float32)
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+            i, j = np.searchsorted(column, [low, low + _COLUMNS])
+            holds = np.zeros((len(sets), _COLUMNS), np.float32)
+            holds[row[i:j], column[i:j] - low] = 1
+            overlap += holds @ holds.T
+        linked = overlap * (100 + percent) >= percent * (sizes[:, None] + sizes)
+        edges, todo = [], np.ones(len(sets), bool)
+        for root in range(len(sets)):
+            reached = [root] if todo[root] else []
+            todo[root] = False
+            for at in reached:
+                found = np.flatnonzero(linked[at] & todo)
+                todo[found] = False
+                reached.extend(found.tolist())
+                edges.extend((at, to) for to in found.tolist())
+        ends = np.array(edges, np.int64).reshape(-1, 2)
+        classes = rows.column("class").to_numpy()
+        return pa.table({"a": classes[ends[:, 0]], "b": classes[ends[:, 1]]})
+
+    return run
+
 
-    ``members`` (node, class) are those not yet compared with the whole node. In every
-    round each node's first members meet the later ones of other groups, and are
-    then done. Groups that grow together leave few such pairs in a node of near
-    copies. The number of first members grows fourfold each round, so that
-    a node whose members don't link takes a logarithmic number of rounds.
+def _links_around(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between classes that met the same hub ``b`` and are still in different groups.
+
+    The classes around a hub are dealt into blocks of about ``_BLOCK_GRAMS``
+    n-grams, and every two blocks are compared in one task. So a task's memory has
+    a bound, a large star is shared out, and only links leave a task, not pairs.
     """
-    hubs = 4
-    while True:
-        grouped = members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
-            "node", "class", F.coalesce("component", "class").alias("component")
-        )
-        mixed = grouped.groupBy("node").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        left = materialise(grouped.join(mixed.select("node"), "node"), "ngram_open")
-        if left.isEmpty():
-            return groups
-        place = F.row_number().over(Window.partitionBy("node").orderBy("class"))
-        first = left.withColumn("place", place).where(F.col("place") <= hubs)
-        first = materialise(first.select("node", F.col("class").alias("b"), F.col("component").alias("other")), "ngram_hubs")
-        pairs = left.join(first, "node").where("class > b and component <> other").select(F.col("class").alias("a"), "b").distinct()
-        found = _compared(pairs, sets, percent)
-        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found), "a", "b")
-        done = first.groupBy("node").agg(F.max("b").alias("done"))
-        members = left.join(done, "node").where("class > done").select("node", "class")
-        hubs *= 4
+    grouped = stars.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    mixed = grouped.groupBy("b").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("b")
+    sizes = sets.select(F.col("class").alias("a"), (F.octet_length("grams") / 8).alias("n"))
+    around = materialise(stars.join(mixed, "b").join(sizes, "a"), "ngram_stars")
+    blocks = around.groupBy("b").agg(F.ceil(F.sum("n") / _BLOCK_GRAMS).cast("int").alias("blocks"))
+    own, other = F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = (
+        around.join(blocks, "b")
+        .select("a", "b", "blocks", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .where("blocks = 1 or own <> other")
+        .select(F.col("a").alias("class"), "b", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
+    )
+    return dealt.join(sets, "class").groupBy("b", "i", "j").applyInArrow(_links_within(percent), "a long, b long")
 
 
 def ngram_groups(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -212,16 +245,14 @@ def ngram_groups(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent:
     )
     classes = paths.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     nodes = paths.select(F.explode("nodes").alias("node"), "class").repartition("node")
-    met = materialise(
-        nodes.sortWithinPartitions("node", "class").mapInArrow(_meetings, "node long, a long, b long"), "ngram_meetings"
-    )
-    tried = met.select("a", "b").distinct()
+    met = nodes.sortWithinPartitions("node", "class").mapInArrow(_meetings, "a long, b long")
+    tried = materialise(met.distinct(), "ngram_meetings")
     asked = tried.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
     wanted = texts.join(asked, "doc_id").dropDuplicates(["class"]).select("class", "text")
     sets = materialise(wanted.mapInArrow(_sets(words), "class long, grams binary"), "ngram_sets")
     groups = components(_compared(tried, sets, min_percent), "a", "b")
-    members = met.select("node", F.col("a").alias("class"))
-    groups = _joined_groups(members, groups, sets, min_percent)
+    more = _links_around(tried, groups, sets, min_percent)
+    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), "a", "b")
 
     placed = paths.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class", "doc_id").alias("group"), F.col("class").isNull().alias("alone")
