@@ -18,7 +18,7 @@ MIN_SIMILARITY = 0.8
 # Shorter lines carry layout (brackets, separators, labels) and are left alone.
 MIN_WORDS = 5
 
-_SHINGLE = r"(?<!\S)(?=(\S.{11}|\S.*$))"
+_SHINGLE = r"(?=(\S.{0,11}))\S++"
 _SIGNATURE = 4
 
 
