@@ -32,6 +32,9 @@ MIN_PERCENT = 80
 _BLOCK_GRAMS = 1 << 16
 _COLUMNS = 1 << 12
 
+# Buckets of the short description by which most pairs are ruled out.
+_BITS = 2048
+
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Sorted distinct n-gram hashes of every row; a shorter text is one n-gram."""
@@ -141,18 +144,41 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (member, hubs)], ["a", "b"])
 
 
+def _parities(grams: np.ndarray) -> bytes:
+    """One bit for each of ``_BITS`` buckets: whether an odd number of n-grams falls into it."""
+    return np.packbits(np.bincount(grams.view(np.int64) & (_BITS - 1), minlength=_BITS) & 1).tobytes()
+
+
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for _, part in slices(batch.column(1)):
-                grams = pa.array([g.tobytes() for g in shingle_sets(part, words)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), grams], ["class", "grams"])
+                grams = list(shingle_sets(part, words))
+                columns = [[len(g) for g in grams], [_parities(g) for g in grams], [g.tobytes() for g in grams]]
+                arrays = map(pa.array, columns, (pa.int64(), pa.binary(), pa.binary()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), *arrays], ["class", "n", "bits", "grams"])
                 first += len(part)
 
     return run
 
 
+def _may_link(percent: int):
+    """Drop pairs whose parities differ in more buckets than linked sets differ in n-grams."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("bits_a", "bits_b"))
+            differing = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            keep = differing * (100 + percent) <= sizes * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return run
+
+
 def _linked(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,8 +192,9 @@ def _linked(percent: int):
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of classes whose whole sets link, compared exactly."""
-    of = lambda side: sets.select(F.col("class").alias(side), F.col("grams").alias(f"grams_{side}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_linked(percent), "a long, b long")
+    of = lambda side, *columns: sets.select(F.col("class").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns))
+    close = pairs.join(of("a", "n", "bits"), "a").join(of("b", "n", "bits"), "b").mapInArrow(_may_link(percent), "a long, b long")
+    return close.join(of("a", "grams"), "a").join(of("b", "grams"), "b").mapInArrow(_linked(percent), "a long, b long")
 
 
 def _links_within(percent: int):
@@ -215,7 +242,7 @@ def _links_around(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     """
     grouped = stars.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     mixed = grouped.groupBy("b").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("b")
-    sizes = sets.select(F.col("class").alias("a"), (F.octet_length("grams") / 8).alias("n"))
+    sizes = sets.select(F.col("class").alias("a"), "n")
     around = materialise(stars.join(mixed, "b").join(sizes, "a"), "ngram_stars")
     blocks = around.groupBy("b").agg(F.ceil(F.sum("n") / _BLOCK_GRAMS).cast("int").alias("blocks"))
     own, other = F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"), F.col("other")
@@ -225,7 +252,7 @@ def _links_around(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent:
         .where("blocks = 1 or own <> other")
         .select(F.col("a").alias("class"), "b", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
     )
-    return dealt.join(sets, "class").groupBy("b", "i", "j").applyInArrow(_links_within(percent), "a long, b long")
+    return dealt.join(sets.select("class", "grams"), "class").groupBy("b", "i", "j").applyInArrow(_links_within(percent), "a long, b long")
 
 
 def ngram_groups(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -249,7 +276,7 @@ def ngram_groups(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent:
     tried = materialise(met.distinct(), "ngram_meetings")
     asked = tried.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
     wanted = texts.join(asked, "doc_id").dropDuplicates(["class"]).select("class", "text")
-    sets = materialise(wanted.mapInArrow(_sets(words), "class long, grams binary"), "ngram_sets")
+    sets = materialise(wanted.mapInArrow(_sets(words), "class long, n long, bits binary, grams binary"), "ngram_sets")
     groups = components(_compared(tried, sets, min_percent), "a", "b")
     more = _links_around(tried, groups, sets, min_percent)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), "a", "b")
