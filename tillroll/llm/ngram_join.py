@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
@@ -33,7 +33,7 @@ _BLOCK_GRAMS = 1 << 16
 _COLUMNS = 1 << 12
 
 # Buckets of the short description by which most pairs are ruled out.
-_BITS = 2048
+_BITS = 4096
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -233,26 +233,53 @@ def _links_within(percent: int):
     return run
 
 
+def _with_partners(percent: int):
+    """Members of a block pair that may link with one of another group, by their parities."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(rows), -1)
+        sizes, component = rows.column("n").to_numpy(), rows.column("component").to_numpy()
+        keep = np.zeros(len(rows), bool)
+        for i in range(len(rows)):
+            others = np.flatnonzero(component != component[i])
+            differing = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            keep[i] = (differing * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)).any()
+        return rows.select(["b", "class"]).filter(pa.array(keep))
+
+    return run
+
+
+def _dealt(members: DataFrame, size: Column) -> DataFrame:
+    """Deal the classes around each hub ``b`` into blocks, and give every two blocks (i, j) a copy.
+
+    A block holds about ``_BLOCK_GRAMS`` values, ``size`` for each member. So the
+    memory of a task that compares two blocks has a bound, and a large star is shared out.
+    """
+    blocks = members.groupBy("b").agg(F.ceil(F.sum(size) / _BLOCK_GRAMS).cast("int").alias("blocks"))
+    own, other = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"), F.col("other")
+    copies = members.join(blocks, "b").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return copies.where("blocks = 1 or own <> other").select(
+        *members.columns, F.least("own", other).alias("i"), F.greatest("own", other).alias("j")
+    )
+
+
 def _links_around(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between classes that met the same hub ``b`` and are still in different groups.
 
-    The classes around a hub are dealt into blocks of about ``_BLOCK_GRAMS``
-    n-grams, and every two blocks are compared in one task. So a task's memory has
-    a bound, a large star is shared out, and only links leave a task, not pairs.
+    Parities tell which members can have such a link; only their whole sets are
+    moved and compared. Tasks emit members and links, never all pairs.
     """
-    grouped = stars.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-    mixed = grouped.groupBy("b").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("b")
-    sizes = sets.select(F.col("class").alias("a"), "n")
-    around = materialise(stars.join(mixed, "b").join(sizes, "a"), "ngram_stars")
-    blocks = around.groupBy("b").agg(F.ceil(F.sum("n") / _BLOCK_GRAMS).cast("int").alias("blocks"))
-    own, other = F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"), F.col("other")
-    dealt = (
-        around.join(blocks, "b")
-        .select("a", "b", "blocks", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .where("blocks = 1 or own <> other")
-        .select(F.col("a").alias("class"), "b", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
+    members = stars.withColumnRenamed("a", "class")
+    grouped = members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
+        "b", "class", F.coalesce("component", "class").alias("component")
     )
-    return dealt.join(sets.select("class", "grams"), "class").groupBy("b", "i", "j").applyInArrow(_links_within(percent), "a long, b long")
+    mixed = grouped.groupBy("b").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("b")
+    around = materialise(grouped.join(mixed, "b"), "ngram_stars")
+    described = _dealt(around, F.lit(_BITS // 64)).join(sets.select("class", "n", "bits"), "class")
+    likely = described.groupBy("b", "i", "j").applyInArrow(_with_partners(percent), "b long, class long").distinct()
+    likely = materialise(likely.join(sets.select("class", "n"), "class"), "ngram_likely")
+    whole = _dealt(likely, F.col("n")).join(sets.select("class", "grams"), "class")
+    return whole.groupBy("b", "i", "j").applyInArrow(_links_within(percent), "a long, b long")
 
 
 def ngram_groups(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
