@@ -49,6 +49,28 @@ def test_near_copies_equal_brute_force(docs, no_docs):
     assert ngram_join.ngram_groups(no_docs).count() == 0
 
 
+def test_near_copies_around_the_threshold_equal_brute_force(spark, monkeypatch):
+    # Made-up copies of one text with a few words changed; small blocks deal them to many tasks.
+    monkeypatch.setattr(ngram_join, "_BLOCK_GRAMS", 1000)
+    rng = np.random.default_rng(3)
+    texts = []
+    for i in range(80):
+        words = [f"v{j}" for j in range(120)]
+        for at in rng.choice(120, rng.integers(1, 5), replace=False):
+            words[at] = f"x{i}_{at}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i : i + 4]) for i in range(117)} for t in texts]
+    group = list(range(80))
+    for _ in range(8):
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 85 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.ngram_groups(rows, 4, 85).collect()}
+    assert got == dict(enumerate(group)) and 1 < len(set(group)) < 80
+
+
 def test_repeated_passages_equal_brute_force(docs, no_docs):
     seen, want = set(), {}
     for i, text in enumerate(TEXTS):

@@ -7,7 +7,9 @@ each segment is a tree node held once per set that runs through it, keyed by
 its contents. Sizes bound how many n-grams a linked pair can differ in, which
 fixes the number of segments (one more than the differences), so no link is
 lost. Only sets that meet in a node are compared, and a comparison stops as
-soon as the n-grams that remain can't reach the needed overlap.
+soon as the n-grams that remain can't reach the needed overlap. Each set is first
+compared with the first one of its node, the hub. Sets around a hub that are still
+in different groups are then compared block by block.
 """
 
 from __future__ import annotations
