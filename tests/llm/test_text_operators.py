@@ -162,6 +162,12 @@ def test_repeated_lines_keep_their_first_place(spark, no_docs):
     assert fuzzy_lines.without_repeated_lines(no_docs).count() == 0
 
 
+def test_lines_that_differ_inside_a_long_word_both_stay(spark):
+    line = "Download the file at https://example.com/reports/2019.pdf now please"
+    texts = spark.createDataFrame([(0, line), (1, line.replace("2019", "2020")), (2, line)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in fuzzy_lines.without_repeated_lines(texts).collect()} == {0: 0, 1: 0, 2: 1}
+
+
 def test_page_text_leaves_out_everything_around_the_article():
     page = (
         "<html><head><title>T</title></head><body><nav><a href=a>Home</a></nav><div class='ad'>Buy now</div>"

@@ -1,9 +1,10 @@
 """Removal of lines that repeat elsewhere, also with small differences.
 
-Each line is described by its character shingles, taken where words start. The
-lowest hashes of the shingles are its MinHash signature; lines that share two of
-them are candidates, whose whole shingle sets are then compared. Linked lines
-form components, and of each component the first line stays.
+A line is described by its character shingles: the characters that follow each
+place of it, whatever they are. The lowest hashes of the shingles at the starts of
+words are its MinHash signature; lines that share two of them are candidates, whose
+whole shingle sets are then compared. Linked lines form components, and of each
+component the first line stays.
 """
 
 from __future__ import annotations
@@ -18,7 +19,12 @@ MIN_SIMILARITY = 0.8
 # Shorter lines carry layout (brackets, separators, labels) and are left alone.
 MIN_WORDS = 5
 
-_SHINGLE = r"(?=(\S.{0,11}))\S++"
+# Scripts from Thai on put more into a character, and most of them no spaces between words.
+_DENSE = r"[\p{L}&&[^\x00-\u0DFF]]"
+_SHINGLE = rf"(?s)(?=({_DENSE}.{{3}}|.{{12}}))"
+_EVERYWHERE = _SHINGLE + "."
+# Long words, such as hashes, start anew every 12 characters.
+_AT_WORDS = _SHINGLE + rf"(?:{_DENSE}|[\p{{L}}\p{{N}}&&[\x00-\u0DFF]]{{1,12}}+)"
 _SIGNATURE = 4
 
 
@@ -26,22 +32,22 @@ def _folded(line: Column) -> Column:
     return F.lower(F.trim(line))
 
 
-def _shingles(line: Column) -> Column:
-    """Distinct hashes of the 12 characters from each word start."""
-    found = F.regexp_extract_all(_folded(line), F.lit(_SHINGLE))
+def _shingles(line: Column, places: str) -> Column:
+    """Distinct hashes of the shingles at the given places; none for a line shorter than a shingle."""
+    found = F.regexp_extract_all(_folded(line), F.lit(places))
     return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
 
 
 def _signature(line: Column) -> Column:
-    return F.slice(F.sort_array(_shingles(line)), 1, _SIGNATURE)
+    return F.slice(F.sort_array(_shingles(line, _AT_WORDS)), 1, _SIGNATURE)
 
 
 def _bands(signature: Column) -> Column:
-    """A key for every two of the lowest hashes."""
+    """A key for every two of the lowest hashes; a line with few of them also has a key for each."""
     at = lambda i: F.get(signature, F.lit(i))
     pairs = [(i, j) for j in range(_SIGNATURE) for i in range(j)]
-    keys = F.array(*(F.when(at(j).isNotNull(), F.xxhash64(at(i), at(j))) for i, j in pairs))
-    return F.array_compact(keys)
+    keys = F.array_compact(F.array(*(F.when(at(j).isNotNull(), F.xxhash64(at(i), at(j))) for i, j in pairs)))
+    return F.when(F.size(signature) < _SIGNATURE, F.concat(keys, signature)).otherwise(keys)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY)
     asked = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
     # The text of a content is read once, at its first place.
     found = _lines(documents).drop("content").join(asked.select("content", "first.*"), ["doc_id", "place"])
-    sets = found.select("content", _shingles(F.col("line")).alias("shingles"))
+    sets = found.select("content", _shingles(F.col("line"), _EVERYWHERE).alias("shingles"))
     sets = materialise(sets.dropDuplicates(["content"]), "line_shingles")
     side = lambda name: sets.select(F.col("content").alias(name), F.col("shingles").alias(f"shingles_{name}"))
     compared = pairs.join(side("a"), "a").join(side("b"), "b").select(
