@@ -168,6 +168,16 @@ def test_lines_that_differ_inside_a_long_word_both_stay(spark):
     assert {r.doc_id: r.n_removed for r in fuzzy_lines.without_repeated_lines(texts).collect()} == {0: 0, 1: 0, 2: 1}
 
 
+def test_near_copies_of_a_line_are_found_among_unlike_lines_with_a_common_phrase(spark, monkeypatch):
+    # Made-up lines: one long phrase in all of them, and an ending that only two share.
+    monkeypatch.setattr(fuzzy_lines, "_BLOCK_SHINGLES", 2000)
+    phrase = " ".join(f"common{i * i}" for i in range(20))
+    endings = [" ".join(f"own{i}word{j}" for j in range(12)) for i in range(40)]
+    rows = [(i, f"{phrase} {endings[i % 40]}{'.' * (i // 40)}") for i in range(80)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in fuzzy_lines.without_repeated_lines(texts).collect()} == {i: i // 40 for i in range(80)}
+
+
 def test_page_text_leaves_out_everything_around_the_article():
     page = (
         "<html><head><title>T</title></head><body><nav><a href=a>Home</a></nav><div class='ad'>Buy now</div>"

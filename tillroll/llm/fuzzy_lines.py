@@ -3,7 +3,8 @@
 A line is described by its character shingles: the characters that follow each
 place of it, whatever they are. The lowest hashes of the shingles at the starts of
 words are its MinHash signature; lines that share two of them are candidates, whose
-whole shingle sets are then compared. Linked lines form components, and of each
+whole shingle sets are then compared: first with one line for all that share a key,
+then among those that are still apart. Linked lines form components, and of each
 component the first line stays.
 """
 
@@ -26,6 +27,8 @@ _EVERYWHERE = _SHINGLE + "."
 # Long words, such as hashes, start anew every 12 characters.
 _AT_WORDS = _SHINGLE + rf"(?:{_DENSE}|[\p{{L}}\p{{N}}&&[\x00-\u0DFF]]{{1,12}}+)"
 _SIGNATURE = 4
+# Shingles in a block of lines that one row holds to compare them.
+_BLOCK_SHINGLES = 1 << 16
 
 
 def _folded(line: Column) -> Column:
@@ -57,6 +60,41 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.where(long_enough).withColumn("content", F.xxhash64(_folded(F.col("line"))))
 
 
+def _alike(a: Column, b: Column, min_similarity: float) -> Column:
+    """Whether the Jaccard similarity of two shingle sets is large enough; sizes that rule it out are looked at first."""
+    shared, both = F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)
+    possible = F.least(F.size(a), F.size(b)) >= min_similarity * F.greatest(F.size(a), F.size(b))
+    return possible & (shared >= min_similarity * (both - shared))
+
+
+def _links_within(met: DataFrame, groups: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Links between lines that share a band and are still in different groups.
+
+    The lines of a band are dealt into blocks, and every two blocks (i, j) meet in
+    one row. So a row has a bound, a large band is shared out, and only links come out.
+    """
+    grouped = met.join(groups.withColumnRenamed("node", "content"), "content", "left").select(
+        "band", "content", F.coalesce("component", "content").alias("component")
+    )
+    # Two lines of a band have been compared already.
+    apart = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+    members = grouped.join(apart.where("x <> y and n > 2").select("band"), "band").join(sets.select("content", F.size("shingles").alias("size")), "content")
+    members = materialise(members, "line_members")
+    blocks = members.groupBy("band").agg(F.ceil(F.sum("size") / _BLOCK_SHINGLES).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
+    copies = members.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    copies = copies.select("band", "content", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    line = F.struct("own", "content", "component", "shingles")
+    met_blocks = copies.join(sets, "content").groupBy("band", "i", "j").agg(F.collect_list(line).alias("lines"))
+
+    def new_link(a: Column, b: Column) -> Column:
+        once = (a["own"] < b["own"]) | ((F.col("i") == F.col("j")) & (a["content"] < b["content"]))
+        return once & (a["component"] != b["component"]) & _alike(a["shingles"], b["shingles"], min_similarity)
+
+    links_of = lambda a: F.transform(F.filter("lines", lambda b: new_link(a, b)), lambda b: F.struct(a["content"].alias("a"), b["content"].alias("b")))
+    return met_blocks.select(F.inline(F.flatten(F.transform("lines", links_of))))
+
+
 def repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(doc_id, place) of every line that repeats an earlier one, exactly or nearly."""
     lines = _lines(documents)
@@ -68,21 +106,21 @@ def repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY)
 
     bands = signed.select("content", F.explode("bands").alias("band")).distinct()
     meetings = bands.groupBy("band").agg(F.min("content").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = materialise(
-        bands.join(meetings, "band").where("content <> b").select(F.col("content").alias("a"), "b").distinct(), "line_pairs"
-    )
+    met = materialise(bands.join(meetings, "band").select("band", "content", "b"), "line_bands")
+    pairs = met.where("content <> b").select(F.col("content").alias("a"), "b").distinct()
     asked = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
     # The text of a content is read once, at its first place.
     found = _lines(documents).drop("content").join(asked.select("content", "first.*"), ["doc_id", "place"])
     sets = found.select("content", _shingles(F.col("line"), _EVERYWHERE).alias("shingles"))
     sets = materialise(sets.dropDuplicates(["content"]), "line_shingles")
     side = lambda name: sets.select(F.col("content").alias(name), F.col("shingles").alias(f"shingles_{name}"))
-    compared = pairs.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("shared"), (F.size("shingles_a") + F.size("shingles_b")).alias("both")
-    )
-    links = compared.where(F.col("shared") >= min_similarity * (F.col("both") - F.col("shared"))).select("a", "b")
+    compared = pairs.join(side("a"), "a").join(side("b"), "b")
+    links = compared.where(_alike(F.col("shingles_a"), F.col("shingles_b"), min_similarity)).select("a", "b")
+    groups = components(links, "a", "b")
+    more = _links_within(met, groups, sets, min_similarity)
+    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), "a", "b")
 
-    groups = components(links, "a", "b").withColumnRenamed("node", "content")
+    groups = groups.withColumnRenamed("node", "content")
     placed = contents.join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))
     kept = placed.groupBy("component").agg(F.min("first").alias("kept"))
     kept = placed.join(kept, "component").select("content", "kept")
