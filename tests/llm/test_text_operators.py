@@ -155,10 +155,10 @@ def test_fingerprints_tell_equal_alike_and_changed_texts(spark, docs):
 
 def test_repeated_lines_keep_their_first_place(spark, no_docs):
     line = "the quick brown fox jumps over the lazy dog and then sleeps under an old oak tree all day"
-    rows = [(0, f"{line}\nshort"), (1, f"short\n{line.replace('the quick', 'one quick')}\nother"), (2, None), (3, ""), (4, line.upper())]
+    rows = [(0, f"{line}\nshort\n---"), (1, f"short\n{line.replace('the quick', 'one quick')}\nother\n---"), (2, None), (3, ""), (4, line.upper())]
     texts = spark.createDataFrame(rows, "doc_id long, text string").withColumn("place", F.lit("x"))
     got = {r.doc_id: (r.text, r.n_removed) for r in fuzzy_lines.without_repeated_lines(texts).collect()}
-    assert got == {0: (rows[0][1], 0), 1: ("short\nother", 1), 2: (None, 0), 3: ("", 0), 4: ("", 1)}
+    assert got == {0: (rows[0][1], 0), 1: ("other\n---", 2), 2: (None, 0), 3: ("", 0), 4: ("", 1)}
     assert fuzzy_lines.without_repeated_lines(no_docs).count() == 0
 
 
@@ -168,6 +168,13 @@ def test_lines_that_differ_inside_a_long_word_both_stay(spark):
     assert {r.doc_id: r.n_removed for r in fuzzy_lines.without_repeated_lines(texts).collect()} == {0: 0, 1: 0, 2: 1}
 
 
+def test_repeated_lines_without_spaces_go_too(spark):
+    line = "".join(chr(0x4E00 + i * i * 7 % 9000) for i in range(60))
+    rows = [(0, f"{line}\nAll rights reserved"), (1, f"{line}\nall rights reserved\r"), (2, f"{line[:-1]}!")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in fuzzy_lines.without_repeated_lines(texts).collect()} == {0: 0, 1: 2, 2: 1}
+
+
 def test_near_copies_of_a_line_are_found_among_unlike_lines_with_a_common_phrase(spark, monkeypatch):
     # Made-up lines: one long phrase in all of them, and an ending that only two share.
     monkeypatch.setattr(fuzzy_lines, "_BLOCK_SHINGLES", 2000)

@@ -17,8 +17,6 @@ from .components import components
 from ..sources.sinks import materialise
 
 MIN_SIMILARITY = 0.8
-# Shorter lines carry layout (brackets, separators, labels) and are left alone.
-MIN_WORDS = 5
 
 # Scripts from Thai on put more into a character, and most of them no spaces between words.
 _DENSE = r"[\p{L}&&[^\x00-\u0DFF]]"
@@ -32,7 +30,7 @@ _BLOCK_SHINGLES = 1 << 16
 
 
 def _folded(line: Column) -> Column:
-    return F.lower(F.trim(line))
+    return F.lower(F.btrim(line, F.lit(" \t\r\f\v")))
 
 
 def _shingles(line: Column, places: str) -> Column:
@@ -54,10 +52,12 @@ def _bands(signature: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """One row for each line of enough words: document, place, text and content hash."""
+    """One row for each line with a letter: document, place, text and content hash.
+
+    Other lines are layout (brackets, separators, numbers) and are left alone.
+    """
     lines = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    long_enough = F.col("line").rlike(rf"^\s*(?:\S+\s+){{{MIN_WORDS - 1}}}\S")
-    return lines.where(long_enough).withColumn("content", F.xxhash64(_folded(F.col("line"))))
+    return lines.where(F.col("line").rlike(r"\p{L}")).withColumn("content", F.xxhash64(_folded(F.col("line"))))
 
 
 def _alike(a: Column, b: Column, min_similarity: float) -> Column:
@@ -130,8 +130,8 @@ def repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY)
 def without_repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """All columns of ``documents`` with repeated lines taken out of ``text``, plus n_lines and n_removed.
 
-    Lines of five words or more whose shingle sets are alike by ``min_similarity`` or
-    more, directly or through others, form a group. Its first line stays: that of the
+    Lines with letters that are equal, or whose shingle sets are alike by ``min_similarity``
+    or more, directly or through others, form a group. Its first line stays: that of the
     smallest doc_id, the highest up. Case and outer white space don't count. NULL
     and empty texts stay as they are, and n_lines is then 0. doc_id must be unique.
     """
