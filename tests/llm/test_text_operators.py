@@ -153,6 +153,12 @@ def test_fingerprints_tell_equal_alike_and_changed_texts(spark, docs):
     assert near.select(merkle.likeness(F.col("a"), F.col("b")).alias("x")).first().x > 0.8
 
 
+def test_texts_on_both_sides_of_the_sentence_limit_are_alike(spark):
+    text = " ".join(f"Sentence {i} is here." for i in range(merkle.FEW_SENTENCES))
+    pair = spark.createDataFrame([(text, text.replace("3 is here.", "3 is here", 1))], "a string, b string")
+    assert pair.select(merkle.likeness(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))).alias("x")).first().x > 0.7
+
+
 def test_repeated_lines_keep_their_first_place(spark, no_docs):
     line = "the quick brown fox jumps over the lazy dog and then sleeps under an old oak tree all day"
     rows = [(0, f"{line}\nshort\n---"), (1, f"short\n{line.replace('the quick', 'one quick')}\nother\n---"), (2, None), (3, ""), (4, line.upper())]

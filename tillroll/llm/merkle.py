@@ -1,7 +1,7 @@
 """Document fingerprints that form a Merkle tree over sections, paragraphs and sentences.
 
-Leaves are the hashes of short passages: the sentences of a paragraph, or the words
-of a text with few sentences. Paragraph hashes are made from leaves, section hashes
+Leaves are the hashes of short passages: the sentences of a paragraph, and also the
+words of a text with few sentences. Paragraph hashes are made from leaves, section hashes
 from the paragraphs up to a blank line, and the root from the sections. Equal
 texts have equal roots; where roots differ, the branches that differ show the edit.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Texts with fewer sentences than this get one leaf for each word.
+# Texts with fewer sentences than this also get one leaf for each word.
 FEW_SENTENCES = 16
 
 _AFTER_SENTENCE = r"(?<=[.!?\n])(?=[^.!?\n])"
@@ -27,11 +27,14 @@ def _text(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 
 
-def leaves(text: Column) -> Column:
+def sentences(text: Column) -> Column:
     """The passages whose hashes are the tree's leaves; joined they are the text."""
-    text = _text(text)
-    sentences = F.split(text, _AFTER_SENTENCE)
-    return F.when(F.size(sentences) < FEW_SENTENCES, F.split(text, _AFTER_WORD)).otherwise(sentences)
+    return F.split(_text(text), _AFTER_SENTENCE)
+
+
+def few_words(text: Column) -> Column:
+    """The words of a text with few sentences; none for other texts."""
+    return F.when(F.size(sentences(text)) < FEW_SENTENCES, F.split(_text(text), _AFTER_WORD)).otherwise(F.array().cast("array<string>"))
 
 
 def tree(text: Column) -> Column:
@@ -41,23 +44,30 @@ def tree(text: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """Root hash, a colon, and the leaf hashes of eight hex digits each.
+    """Root hash, sentence hashes and word hashes, with colons between; leaf hashes have eight hex digits.
 
+    Only texts with few sentences have word hashes.
     The root is made from section hashes and those from paragraph hashes. NULL
     counts as an empty text.
     """
     sections = F.transform(tree(text), lambda paragraphs: F.sha2(F.array_join(paragraphs, ""), 256))
     root = F.sha2(F.array_join(sections, ""), 256)
-    return F.concat(root, F.lit(":"), F.array_join(F.transform(leaves(text), _short), ""))
+    hashes = (F.array_join(F.transform(passages, _short), "") for passages in (sentences(text), few_words(text)))
+    return F.concat_ws(":", root, *hashes)
 
 
-def _leaf_set(mark: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.substr(mark, F.lit(66)), F.lit("(.{8})")))
+def _leaf_set(leaves: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(leaves, F.lit("(.{8})")))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared leaves of two fingerprints over all their leaves, 0 to 1; 1 for equal roots."""
-    x, y = _leaf_set(a), _leaf_set(b)
+    """Shared leaves of two fingerprints over all their leaves, 0 to 1; 1 for equal roots.
+
+    Words are compared if both fingerprints have them, else sentences, which all have.
+    """
+    part = lambda mark, i: F.split_part(mark, F.lit(":"), F.lit(i))
+    by_word = (part(a, 3) != "") & (part(b, 3) != "")
+    x, y = (_leaf_set(F.when(by_word, part(mark, 3)).otherwise(part(mark, 2))) for mark in (a, b))
     shared = F.size(F.array_intersect(x, y))
     return F.when(a == b, F.lit(1.0)).otherwise(F.coalesce(F.try_divide(shared, F.size(x) + F.size(y) - shared), F.lit(0.0)))
 
