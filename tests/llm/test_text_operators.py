@@ -201,6 +201,14 @@ def test_page_text_leaves_out_everything_around_the_article():
     assert html_text.main_text("") == "" and html_text.main_text("<nav>only</nav>") == ""
 
 
+def test_page_text_keeps_articles_whose_classes_only_contain_a_listed_word():
+    article = "<p>First paragraph of the article.</p><p><a href=b>A linked paragraph.</a></p><p>Last paragraph, with more words.</p>"
+    want = "First paragraph of the article. A linked paragraph. Last paragraph, with more words."
+    for name in ("content has-sidebar", "container no-sidebar", "post category-social", "widget"):
+        assert html_text.main_text(f"<div class='{name}'>{article}</div><div class='site-footer'>About us</div>") == want
+    assert html_text.main_text(f"<div class=ad>{'Buy now. ' * 50}</div><article><h1>Short</h1></article>") == "Short"
+
+
 def test_secret_findings_are_sorted_by_held_out_labels(spark, no_docs):
     # Invented values; none is a real credential.
     rows = [(i, f"token = \"{i * 7919:08x}{i * 104729:08x}{i * 1299709:08x}\" and", 1) for i in range(1, 80)]

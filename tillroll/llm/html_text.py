@@ -4,8 +4,9 @@ Every page becomes a tree of elements. An element's density is its characters
 per tag, lowered by the share of them that lies in links. The element whose
 children have the largest densities in sum holds the main text; the smallest
 density on its path to the page's body is the threshold that a child has to
-reach to be kept, headings aside. Elements that state by name or class that they aren't content
-(menus, notices, adverts, reader comments and the like) take no part.
+reach to be kept, headings and paragraphs aside. Elements that state by name or class that they
+aren't content (menus, notices, adverts, reader comments and the like) take no part, unless such
+a class is on an element with most of the page's unlinked text and no article is beside it.
 """
 
 from __future__ import annotations
@@ -29,10 +30,17 @@ _TOKEN = re.compile(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time u var".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ARTICLE = frozenset("article main h1".split())
+# Kept in the main element even if all of their text is linked.
+_KEPT = _INLINE | _HEADINGS | {"p"}
 _LEFT_OUT = frozenset("head nav footer aside form menu dialog button select".split())
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# A whole name, to which only words for a place or a part of the page may be added: site-footer, but not no-sidebar.
+_PLACE = r"(?:site|page|main|global|top|bottom|left|right|header|list|box|block|area|wrapper|container|section|bar|links?|buttons?|form|items?|\d+)"
 _MARKED = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar\w*"""
-    r"""|footer|comments?|replies|disqus|cookies?|consent|notice|banner|newsletter|subscribe|popup|modal|share|social|related|widget)(?![a-z])""",
+    rf"(?:{_PLACE}[-_]+)*(?:ads?|advert\w*|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|footer|comments?|replies|disqus"
+    rf"|cookies?|consent|notice|banner|newsletter|subscribe|popup|modal|share|social|related|widget)"
+    rf"(?:[-_]+(?:{_PLACE}|ads?|nav|menu|footer|comments?|consent|notice|banner|popup|modal|share|widget))*",
     re.I,
 )
 # An opening tag ends an open element of these names.
@@ -41,15 +49,21 @@ _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset fo
 
 
 class _Node:
-    __slots__ = ("characters", "children", "density", "link_characters", "link_tags", "name", "out", "parent", "tags")
+    __slots__ = ("characters", "children", "density", "link_characters", "link_tags", "marked", "name", "out", "own", "parent", "signs", "tags", "unlinked")
 
     def __init__(self, name: str, parent: _Node | None, out: bool) -> None:
         self.name, self.parent, self.out = name, parent, out
         self.children: list[_Node | str] = []
-        self.characters = self.tags = self.link_characters = self.link_tags = 0
+        self.marked = False
+        self.characters = self.tags = self.link_characters = self.link_tags = self.own = self.signs = self.unlinked = 0
         self.density = 0.0
 
 
+def _is_marked(attributes: str) -> bool:
+    names = (name for found in _NAMES.finditer(attributes) for name in (found[1] or found[2] or found[3] or "").split())
+    return any(map(_MARKED.fullmatch, names))
+
+
 def _parse(page: str) -> list[_Node]:
     """All elements in page order; the first one is the root."""
     top = _Node("body", None, False)
@@ -79,7 +93,8 @@ def _parse(page: str) -> list[_Node]:
             open_node = open_node.parent
             if open_node is not at and any(isinstance(c, _Node) and c.name in ended for c in open_node.children[-1:]):
                 at = open_node
-        node = _Node(name, at, at.out or name in _LEFT_OUT or bool(_MARKED.search(found[4])))
+        node = _Node(name, at, at.out or name in _LEFT_OUT)
+        node.marked = _is_marked(found[4])
         if name == "header" and at is top:
             node.out = True
         at.children.append(node)
@@ -90,11 +105,29 @@ def _parse(page: str) -> list[_Node]:
     return nodes
 
 
+def _leave_out_marked(nodes: list[_Node]) -> None:
+    """Leave out elements by class, id or role, except one that holds the article.
+
+    That one has most of the page's unlinked text, and every element that is a sign of an article.
+    """
+    for node in reversed(nodes):
+        node.own = sum(len(" ".join(c.split())) for c in node.children if isinstance(c, str))
+        node.unlinked = 0 if node.out or node.name == "a" else node.unlinked + node.own
+        node.signs += node.name in _ARTICLE and not node.out
+        if node.parent:
+            node.parent.unlinked += node.unlinked
+            node.parent.signs += node.signs
+    page = nodes[0]
+    for node in nodes[1:]:
+        holds_article = 2 * node.unlinked > page.unlinked and node.signs == page.signs
+        node.out = node.out or node.parent.out or (node.marked and not holds_article)
+
+
 def _weigh(nodes: list[_Node]) -> None:
     for node in reversed(nodes):
         if node.out:
             continue
-        node.characters += sum(len(" ".join(c.split())) for c in node.children if isinstance(c, str))
+        node.characters += node.own
         if node.name == "a":
             node.link_characters, node.link_tags = node.characters, node.link_tags + 1
         if node.parent:
@@ -141,11 +174,12 @@ def _blocks(node: _Node, blocks: list[list[str]]) -> None:
 def main_text(page: str) -> str:
     """The page's main text: its blocks in page order, joined by single spaces."""
     nodes = _parse(page)
+    _leave_out_marked(nodes)
     _weigh(nodes)
     best, threshold = _main(nodes)
     blocks: list[list[str]] = [[]]
     for child in best.children:
-        kept = isinstance(child, str) or child.name in _INLINE | _HEADINGS or child.density >= threshold or not child.link_characters
+        kept = isinstance(child, str) or child.name in _KEPT or child.density >= threshold or not child.link_characters
         if isinstance(child, str):
             blocks[-1].append(child)
         elif kept:
