@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import bpe, chat, decontamination, fuzzy_lines, html_text, merkle, ngram_join, repeats, secrets, toxicity
 
 BASE = " ".join(f"w{i * i % 97}" for i in range(60))
@@ -209,6 +210,16 @@ def test_page_text_keeps_articles_whose_classes_only_contain_a_listed_word():
     assert html_text.main_text(f"<div class=ad>{'Buy now. ' * 50}</div><article><h1>Short</h1></article>") == "Short"
 
 
+def test_short_benchmark_items_only_drop_documents_they_make_up(spark, tmp_path):
+    passage = " ".join(f"term{i}" for i in range(12))
+    items = spark.createDataFrame([(1, "Paris"), (2, passage), (3, "yes")], "item_id long, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(0, "We went to Paris in May, yes."), (1, "paris!"), (2, f"so {passage} it is"), (3, None), (4, ""), (5, "yes Paris")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, texts, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5]
+
+
 def test_secret_findings_are_sorted_by_held_out_labels(spark, no_docs):
     # Invented values; none is a real credential.
     rows = [(i, f"token = \"{i * 7919:08x}{i * 104729:08x}{i * 1299709:08x}\" and", 1) for i in range(1, 80)]
