@@ -232,3 +232,13 @@ def test_secret_findings_are_sorted_by_held_out_labels(spark, no_docs):
     assert all((r.probability >= secrets.REPORT_FROM) == (r.secret == 1) for r in scored)
     empty = secrets.findings(no_docs)
     assert secrets.train(empty.withColumn("secret", F.lit(1))) is None and secrets.secret_findings(empty, None).count() == 0
+
+
+def test_secret_candidates_end_at_an_assignment_sign(spark):
+    # Invented values; none is a real credential.
+    value = "0123456789abcdef" * 2
+    said = [f"API_KEY={value}", f"MY_LONG_SERVICE_TOKEN_2='{value}'", "password: hunterhunter", f"secret = {value}==", "an ordinary sentence"]
+    texts = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    found = {r.doc_id: r for r in secrets.with_features(secrets.findings(texts)).collect()}
+    assert {i: r.candidate for i, r in found.items()} == {0: value, 1: value, 2: "hunterhunter", 3: f"{value}=="}
+    assert all(r.named_before == r.assigned == 1 for r in found.values())

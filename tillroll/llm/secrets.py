@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that sorts out false findings.
 
-Candidates are long unbroken runs of letters, digits and key characters. Each is
+Candidates are long unbroken runs of letters, digits and key characters, and shorter
+ones that are assigned to a name such as password. Each is
 described by its length, how its characters follow each other, how much of it
 dictionary words cover, whether it looks like a path, and the words around it.
 A random forest trained on labelled findings gives the probability that a
@@ -21,9 +22,15 @@ from ..sources.sinks import materialise
 TRAINING_FINDINGS = 20_000
 REPORT_FROM = 0.5
 
-_CANDIDATE = r"(?<![A-Za-z0-9+/_=.\-])[A-Za-z0-9+/_=.\-]{16,}+"
+_KEY = r"A-Za-z0-9+/_.\-"
+_SECRET_NAME = r"(?i:secret|token|passw|pwd|api.?key|access.?key|private|auth|credential|bearer)"
+# Equal signs belong to a candidate only as padding at its end; a run that something is assigned to is a name.
+_CANDIDATE = (
+    rf"(?<![{_KEY}])(?:[{_KEY}]{{16,}}+|(?<=[=:][\s\"']{{0,3}})(?<={_SECRET_NAME}\w{{0,12}}[\"']?\s{{0,2}}[=:]\s{{0,2}}[\"']?)[{_KEY}]{{8,}}+)"
+    rf"(?:={{1,2}}(?![{_KEY}=\"']))?+(?![\"']?\s{{0,2}}[=:]\s{{0,2}}[{_KEY}\"'])"
+)
 _CONTEXT = 40  # characters before a candidate that its neighbouring words are taken from
-_NAMED = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|private|auth|credential|bearer)"
+_NAMED = _SECRET_NAME
 _WORDS = r"(?i)(the|and|ing|tion|ment|that|with|for|ent|est|test|example|sample|demo|http|www|html|index|user|data|file|name|page)"
 
 FEATURES = [
@@ -42,7 +49,7 @@ def findings(documents: DataFrame) -> DataFrame:
     parts = F.arrays_zip(F.regexp_extract_all("text", pattern, F.lit(0)).alias("candidate"), F.split("text", _CANDIDATE).alias("before"))
     found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(parts).alias("finding", "part"))
     found = found.select("doc_id", "finding", "part.candidate", F.right("part.before", F.lit(_CONTEXT)).alias("before"))
-    return found.where(F.col("candidate").rlike(r"\d"))
+    return found.where("candidate is not null")
 
 
 def _share(text: str, pattern: str) -> Column:
