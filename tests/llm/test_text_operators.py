@@ -242,3 +242,13 @@ def test_secret_candidates_end_at_an_assignment_sign(spark):
     found = {r.doc_id: r for r in secrets.with_features(secrets.findings(texts)).collect()}
     assert {i: r.candidate for i, r in found.items()} == {0: value, 1: value, 2: "hunterhunter", 3: f"{value}=="}
     assert all(r.named_before == r.assigned == 1 for r in found.values())
+
+
+def test_benchmark_passages_with_replaced_words(spark):
+    words = [f"term{i}" for i in range(10)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    changed = [" ".join("other" if i in at else w for i, w in enumerate(words)) for at in ((), (0,), (4,), (9,), (2, 7))]
+    texts = spark.createDataFrame(list(enumerate(changed)), "doc_id long, text string").coalesce(5)
+    for most, want in ((0, {0}), (1, {0, 1, 2, 3}), (2, {0, 1, 2, 3, 4})):
+        rows = [decontamination.with_benchmark_hits(texts.where(F.col("doc_id") == i), items, changed_words=most).first() for i in range(5)]
+        assert {r.doc_id for r in rows if r.item_ids == [1]} == want

@@ -2,9 +2,9 @@
 
 The documents are indexed where they lie: every task keeps, for its own slice,
 the positions of the terms that the benchmark uses. A benchmark window starts
-from the postings of its rarest term in that slice; shifted by the term's place
-in the window they are candidate starts, which the other terms thin out from
-rare to common. No posting leaves its task, so nothing is shuffled but hits.
+from the postings of its rarest term in that slice, or of one more term for each word
+that may differ; shifted by the term's place in the window they are candidate starts,
+which the other terms thin out from rare to common. No posting leaves its task, so nothing is shuffled but hits.
 """
 
 from __future__ import annotations
@@ -53,30 +53,38 @@ def phrases(items: pa.Table, window: int) -> Phrases:
     return Phrases(terms, np.where(table > 0, np.searchsorted(terms, table), -1), owners)
 
 
+def _starts(index: np.ndarray, terms: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(start, window) wherever a window's term, one for each window, stands in ``index``."""
+    wanted = np.zeros(index.max(initial=-1) + terms.max(initial=-1) + 3, bool)
+    wanted[terms] = True
+    positions = np.flatnonzero(wanted[index] & (index >= 0))
+    positions = positions[np.argsort(index[positions], kind="stable")]
+    ends = np.searchsorted(index[positions], terms, side="right")
+    lengths = ends - np.searchsorted(index[positions], terms, side="left")
+    window = np.repeat(np.arange(len(terms)), lengths)
+    nth = np.arange(len(window)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return positions[(ends - lengths)[window] + nth] - places[window], window
+
+
 def find(index: np.ndarray, rows: np.ndarray, sought: Phrases, changed_words: int) -> tuple[np.ndarray, np.ndarray]:
     """(start, window) of every window found in ``index``, the term number at each position."""
     counts = np.bincount(index[index >= 0], minlength=len(sought.terms))
     rarity = np.where(sought.windows >= 0, counts[sought.windows], np.iinfo(np.int64).max)
     order = np.argsort(rarity, axis=1, kind="stable")
     sizes = (sought.windows >= 0).sum(1)
-    rarest = np.take_along_axis(sought.windows, order[:, :1], 1)[:, 0]
-
-    wanted = np.zeros(len(sought.terms) + 1, bool)
-    wanted[rarest] = True
-    positions = np.flatnonzero(wanted[index] & (index >= 0))
-    positions = positions[np.argsort(index[positions], kind="stable")]
-    ends = np.searchsorted(index[positions], rarest, side="right")
-    lengths = ends - np.searchsorted(index[positions], rarest, side="left")
-    window = np.repeat(np.arange(len(rarest)), lengths)
-    nth = np.arange(len(window)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    start = positions[(ends - lengths)[window] + nth] - order[window, 0]
+    # Of changed_words + 1 terms at least one is unchanged.
+    seeds = order[:, : changed_words + 1].T
+    found = [_starts(index, sought.windows[np.arange(len(order)), places], places) for places in seeds]
+    start, window = (np.concatenate(x) for x in zip(*found, strict=True))
+    if len(seeds) > 1:
+        start, window = np.unique(np.stack([start, window]), axis=1)
 
     stop = start + sizes[window] - 1
     inside = (start >= 0) & (stop < len(index))
     inside[inside] = rows[start[inside]] == rows[stop[inside]]
     start, window = start[inside], window[inside]
     missed = np.zeros(len(start), np.int8)
-    for nth in range(1, sought.windows.shape[1]):
+    for nth in range(sought.windows.shape[1]):
         place = order[window, nth]
         term = sought.windows[window, place]
         missed = missed + ((term >= 0) & (index[np.minimum(start + place, len(index) - 1)] != term))
@@ -122,8 +130,8 @@ def with_benchmark_hits(
     lower case. ``hit_words`` holds the places of words inside an occurrence of a
     benchmark window of ``window`` words, and ``item_ids`` the items those windows
     come from; an item with fewer words is one window. With ``changed_words``
-    above 0 a window also counts when up to so many of its words differ, other
-    than its rarest one. Both arrays are empty for clean, blank and NULL texts.
+    above 0 a window also counts when up to so many of its words are replaced by
+    others; inserted and missing words are not looked for. Both arrays are empty for clean, blank and NULL texts.
     An item without an id still marks words. Existing columns of these names are replaced.
 
     The benchmark is looked for in blocks of about ``block_bytes`` of text, each on
