@@ -72,17 +72,24 @@ def _links_within(met: DataFrame, groups: DataFrame, sets: DataFrame, min_simila
 
     The lines of a band are dealt into blocks, and every two blocks (i, j) meet in
     one row. So a row has a bound, a large band is shared out, and only links come out.
+    Lines in the group of the band's first line have blocks of their own, which don't
+    meet each other; a few strays beside a large group make few copies.
     """
     grouped = met.join(groups.withColumnRenamed("node", "content"), "content", "left").select(
         "band", "content", F.coalesce("component", "content").alias("component")
     )
     # Two lines of a band have been compared already.
-    apart = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-    members = grouped.join(apart.where("x <> y and n > 2").select("band"), "band").join(sets.select("content", F.size("shingles").alias("size")), "content")
-    members = materialise(members, "line_members")
-    blocks = members.groupBy("band").agg(F.ceil(F.sum("size") / _BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
-    copies = members.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    apart = grouped.groupBy("band").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), F.min_by("component", "content").alias("first")
+    )
+    mixed = grouped.join(apart.where("x <> y and n > 2").select("band", "first"), "band").withColumn("stray", F.col("component") != F.col("first"))
+    members = materialise(mixed.drop("first").join(sets.select("content", F.size("shingles").alias("size")), "content"), "line_members")
+    filled = lambda stray: F.ceil(F.sum(F.when(F.col("stray") == stray, F.col("size"))) / _BLOCK_SHINGLES).cast("int")
+    blocks = members.groupBy("band").agg(filled(False).alias("settled"), filled(True).alias("strays"))
+    within = lambda n: F.pmod(F.xxhash64("content"), F.col(n)).cast("int")
+    own = F.when(F.col("stray"), F.col("settled") + within("strays")).otherwise(within("settled"))
+    others = F.sequence(F.when(F.col("stray"), F.lit(0)).otherwise(F.col("settled")), F.col("settled") + F.col("strays") - 1)
+    copies = members.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(others))
     copies = copies.select("band", "content", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     line = F.struct("own", "content", "component", "shingles")
     met_blocks = copies.join(sets, "content").groupBy("band", "i", "j").agg(F.collect_list(line).alias("lines"))
