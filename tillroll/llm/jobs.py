@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, fuzzy_lines, html_text, ngram_join, repeats, toxicity
+from . import bpe, decontamination, fuzzy_lines, html_text, ngram_join, repeats, source_audit, toxicity
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,8 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, exactly or nearly."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return fuzzy_lines.without_repeated_lines(documents)
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's wording lies from its language's other sources, and its own terms."""
+    return source_audit.divergence(read_table(spark, data_dir, "documents"))
