@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, fuzzy_lines, html_text, ngram_join, repeats, source_audit, toxicity
+from . import bpe, decontamination, fuzzy_lines, html_text, ngram_join, packing, repeats, source_audit, toxicity
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,10 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's wording lies from its language's other sources, and its own terms."""
     return source_audit.divergence(read_table(spark, data_dir, "documents"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens."""
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file())
+    length = (F.octet_length("ids") / 4).cast("long")
+    return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
