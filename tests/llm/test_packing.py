@@ -23,7 +23,7 @@ def _texts():
     rng = np.random.default_rng(2)
     subjects = [[f"{a}{b}" for b in ("ing", "est", "ful", "ness", "ward")] for a in ("tea", "garden", "Été", "railway")]
     texts = [" ".join(rng.choice(subjects[i % 4], rng.integers(1, 60))) for i in range(120)]
-    return [*texts, None, "", " \n", "it's <|endoftext|> 12 é ΑΣ", "word " * 700, texts[0], texts[0]]
+    return [*texts, None, "", " \n", "it's, <|endoftext|>. a.b,. 1.5 é. —, ΑΣ. X.\u0301", "word " * 700, texts[0], texts[0]]
 
 
 @pytest.mark.parametrize("shard_tokens", [500, packing.SHARD_TOKENS])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..sources.sinks import materialise
 from . import bpe
-from .terms import runs
+from .terms import LETTERS, runs
 from .words import WHITE_SPACE, mix, slices
 
 WINDOW = 2048
@@ -40,7 +40,11 @@ _PACKED = "sequence_id long, offset long, doc_id long, start long, doc_tokens lo
 
 
 class _KnownWords:
-    """Tokens of the words that a worker has met. A word here is what stands between white space."""
+    """Tokens of the words that a worker has met.
+
+    A word here is what stands between white space, without a comma or full stop
+    behind a letter: no token ever reaches over these places.
+    """
 
     def __init__(self, model: dict[str, np.ndarray]):
         self.model = model
@@ -69,6 +73,13 @@ def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return values[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
 
 
+def _stops(data: np.ndarray) -> np.ndarray:
+    """Commas and full stops that follow a letter from A to Z."""
+    found = (data == ord(",")) | (data == ord("."))
+    found[1:] &= LETTERS[data[:-1]]
+    return found
+
+
 def _encode(model_file: str, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model_file not in _known:
@@ -76,7 +87,7 @@ def _encode(model_file: str, kind: str):
             _known[model_file] = _KnownWords(bpe.load(SparkFiles.get(model_file)))
         for batch in batches:
             for first, part in slices(batch.column(1), _TEXT_BYTES):
-                found = runs(part, lambda data: ~WHITE_SPACE[data])
+                found = runs(part, lambda data: ~WHITE_SPACE[data], begins_anew=_stops)
                 coded = found.terms.dictionary_encode()
                 ids, ends, place = _known[model_file].encode(coded.dictionary)
                 place = place[coded.indices.to_numpy()]

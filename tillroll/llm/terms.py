@@ -13,8 +13,8 @@ import pyarrow as pa
 
 from .words import AS_IS
 
-_LETTERS = np.array([chr(b).isalpha() for b in range(128)] + [False] * 128)
-_LETTERS_OR_NOT_ASCII = _LETTERS | (AS_IS >= 128)
+LETTERS = np.array([chr(b).isalpha() for b in range(128)] + [False] * 128)
+_LETTERS_OR_NOT_ASCII = LETTERS | (AS_IS >= 128)
 
 
 class Runs(NamedTuple):
@@ -36,13 +36,16 @@ def letters_or_not_ascii(data: np.ndarray) -> np.ndarray:
 def latin_letters(data: np.ndarray) -> np.ndarray:
     """Letters A to Z and the characters U+00C0 to U+00FF, whose first byte is always C3."""
     first = data == 0xC3
-    inside = _LETTERS[data] | first
+    inside = LETTERS[data] | first
     inside[1:] |= first[:-1]
     return inside
 
 
-def runs(texts: pa.Array, inside, fold: np.ndarray = AS_IS) -> Runs:
-    """Maximal runs of ``inside`` bytes in a slice from :func:`.words.slices`; ``fold`` maps their bytes."""
+def runs(texts: pa.Array, inside, fold: np.ndarray = AS_IS, begins_anew=None) -> Runs:
+    """Maximal runs of ``inside`` bytes in a slice from :func:`.words.slices`; ``fold`` maps their bytes.
+
+    Where ``begins_anew`` is given, a run also ends before the bytes it marks.
+    """
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw else np.empty(0, np.uint8)
@@ -50,6 +53,8 @@ def runs(texts: pa.Array, inside, fold: np.ndarray = AS_IS) -> Runs:
     held = inside(data)
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
+    if begins_anew:
+        edge[:-1] |= begins_anew(data)
     begins, finishes = held.copy(), held.copy()
     begins[1:] &= ~held[:-1] | edge[1:-1]
     finishes[:-1] &= ~held[1:] | edge[1:-1]
