@@ -88,6 +88,33 @@ def test_customer_summary_is_independent_of_batching(spark, odd_inputs):
     assert_same_rows(*_rows(one), *_rows(many), "customer summary")
 
 
+@pytest.mark.parametrize("more", [False, True], ids=["no delivery", "with a delivery"])
+def test_late_removal_requests_reach_earlier_lines(spark, odd_inputs, more):
+    """A restart with new requests equals the batch result, with or without new lines."""
+    folder, raw, parts = odd_inputs
+    removals = read_line_removals(spark, folder)
+    early = removals.where("request_id % 3 = 0")
+    # Made-up requests that take whole invoices of known customers.
+    whole = raw.where("customer_id is not null and pmod(hash(invoice_no), 5) = 0").select("invoice_no", "stock_code").distinct()
+    whole = whole.select(F.lit(-1).cast("long").alias("request_id"), "*", F.lit("").alias("reason"), F.current_timestamp().alias("requested_at"))
+    late = removals.union(whole).cache()
+    clean = build_clean_lines(raw, late)
+    jobs = {
+        incremental_clean_merge: clean,
+        streaming_daily_revenue: daily_sales(clean),
+        customer_summary_upsert: customer_summary_upsert(spark, _staged(parts), late, tempfile.mkdtemp(prefix="once-")),
+    }
+    for job, expected in jobs.items():
+        incoming, work = _staged(parts[:3] if more else parts), tempfile.mkdtemp(prefix="late-")
+        job(spark, incoming, early, work)
+        if more:
+            _stage(parts[3:], incoming)
+        got = job(spark, incoming, late, work)
+        assert_same_rows(*_rows(got), *_rows(expected), job.__name__)
+        again = job(spark, incoming, late, work)
+        assert_same_rows(*_rows(again), *_rows(expected), f"{job.__name__} again")
+
+
 def _staged(parts):
     target = tempfile.mkdtemp(prefix="incoming-")
     _stage(parts, target)

@@ -6,14 +6,15 @@ Steps, all lazy DataFrame transformations:
   trimmed, blanks to NULL; customer ids parsed to int;
 * drop exact repeats over the eight standardised columns (one hash
   aggregate, partially combined before the shuffle);
-* drop lines named in removal requests (anti join on invoice and code;
-  the request keys are broadcast only when their size is checked small);
+* drop lines named in removal requests (anti join on invoice and code);
 * add line revenue, calendar fields and the transaction type.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.calendar import sunday_week
@@ -25,7 +26,6 @@ from ..functions.columns import (
     standard_code,
     transaction_type,
 )
-from ..functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 CLEAN_COLUMNS = (
     "invoice_no",
@@ -80,12 +80,9 @@ def removal_keys(removals: DataFrame) -> DataFrame:
     )
 
 
-def apply_removals(
-    lines: DataFrame, removals: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def apply_removals(lines: DataFrame, removals: DataFrame) -> DataFrame:
     """Drop lines whose (invoice_no, stock_code) a removal request names."""
-    keys = broadcast_if_small(removal_keys(removals), max_broadcast_rows)
-    return lines.join(keys, list(REMOVAL_KEY), "left_anti")
+    return lines.join(removal_keys(removals), list(REMOVAL_KEY), "left_anti")
 
 
 def add_line_fields(lines: DataFrame) -> DataFrame:
@@ -127,26 +124,48 @@ def clean_row_counts(raw: DataFrame, removals: DataFrame) -> DataFrame:
     )
 
 
-def customer_id_report(raw: DataFrame) -> DataFrame:
-    """Non-blank raw customer ids that do not parse to an int (they become NULL)."""
+def _customer_id_counts() -> list:
     non_blank = F.trim(F.col("customer_id")) != ""
-    return raw.agg(
+    return [
         F.count_if(non_blank).alias("non_blank_customer_ids"),
         F.count_if(non_blank & parse_customer_id("customer_id").isNull()).alias("customer_ids_set_null"),
-    )
+    ]
+
+
+def customer_id_report(raw: DataFrame) -> DataFrame:
+    """Non-blank raw customer ids that do not parse to an int (they become NULL)."""
+    return raw.agg(*_customer_id_counts())
+
+
+def build_and_count(raw: DataFrame, removals: DataFrame) -> tuple[DataFrame, Callable[[int], dict[str, int]]]:
+    """The clean line table, and its row counts once it is written.
+
+    The counts are taken while the rows pass by, so they cost no scan of their
+    own. Give the second result the number of rows that were written: a task
+    that ran twice after an executor was lost may have counted twice, and then
+    the rows are counted anew.
+    """
+    delivered, distinct, kept = Observation(), Observation(), Observation()
+    lines = raw.observe(delivered, F.count(F.lit(1)).alias("raw_rows"), *_customer_id_counts())
+    lines = distinct_lines(standardise_lines(lines)).observe(distinct, F.count(F.lit(1)).alias("distinct_rows"))
+    clean = add_line_fields(apply_removals(lines, removals)).observe(kept, F.count(F.lit(1)).alias("clean_rows"))
+
+    def counts(written: int) -> dict[str, int]:
+        found = delivered.get | distinct.get | kept.get
+        if found["clean_rows"] != written or found["raw_rows"] != raw.count():
+            found = clean_row_counts(raw, removals).first().asDict() | customer_id_report(raw).first().asDict()
+        return found | {"rows_removed": found["raw_rows"] - found["clean_rows"]}
+
+    return clean, counts
 
 
-def line_removal_report(
-    distinct_clean: DataFrame, removals: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def line_removal_report(distinct_clean: DataFrame, removals: DataFrame) -> DataFrame:
     """Per removal request: how many clean lines its key matches (0 when none)."""
     requests = removals.select(
         "request_id", "invoice_no", "stock_code", standard_code("stock_code").alias("_code")
     )
     matched = (
-        distinct_clean.join(
-            broadcast_if_small(removal_keys(removals), max_broadcast_rows), list(REMOVAL_KEY), "left_semi"
-        )
+        distinct_clean.join(removal_keys(removals), list(REMOVAL_KEY), "left_semi")
         .groupBy("invoice_no", "stock_code")
         .agg(F.count(F.lit(1)).alias("lines_removed"))
         .withColumnRenamed("invoice_no", "_inv")

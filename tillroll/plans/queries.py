@@ -14,7 +14,6 @@ from ..operators import (
     baskets,
     cancellations,
     churn,
-    cleaning,
     clv,
     cohorts,
     customers,
@@ -27,12 +26,10 @@ from ..operators import (
     timeseries,
     validation,
 )
-from ..sources import csv_lines
 from ..sources.sinks import new_work_dir
 from ..sources.tables import (
     RETAIL_CSV_TEXT,
     RETAIL_LINES,
-    read_csv_text,
     read_line_removals,
     read_retail_lines,
     table_path,
@@ -40,7 +37,7 @@ from ..sources.tables import (
 from ..streaming import clean_merge, csv_ingest, customer_summary
 from ..streaming import daily_revenue as daily_revenue_stream
 from . import nightly
-from .context import clean_lines
+from .context import clean_lines, cleaning_report, export_lines, remove_lines
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +52,8 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_lines.load_csv_lines(read_csv_text(spark, data_dir))
+    """Parse the exports into the raw table and the quarantine; return the raw table."""
+    return export_lines(spark, data_dir)[0]
 
 
 def build_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +61,12 @@ def build_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_row_counts(_raw(spark, data_dir), read_line_removals(spark, data_dir))
+    return cleaning_report(spark, data_dir).select("raw_rows", "distinct_rows", "clean_rows", "rows_removed")
 
 
 def apply_line_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = cleaning.distinct_lines(cleaning.standardise_lines(_raw(spark, data_dir)))
-    return cleaning.line_removal_report(distinct, read_line_removals(spark, data_dir))
+    """Delete the lines that requests name from the published lines; report what each removed."""
+    return remove_lines(spark, data_dir)
 
 
 def validate_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:

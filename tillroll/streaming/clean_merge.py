@@ -7,7 +7,8 @@ partitioned by batch and invoice month: the anti join reads only the months
 the batch touches (a set bounded by the calendar), so late lines cost a read
 of their own months, not of the whole history. Removal requests are applied
 when the clean table is published, so a request removes matching lines
-whether they arrived before or after it.
+whether they arrived before or after it. Publishing rewrites the months with
+new lines or newly requested removals; the files of all other months stay.
 
 Restarts: the stream checkpoint records committed batches, and a replayed
 batch overwrites its own store partitions, so no delivery is lost or merged
@@ -24,7 +25,6 @@ from pyspark.sql import types as T
 
 from ..functions.calendar import months_index
 from ..functions.columns import LINE_COLUMNS
-from ..functions.sizing import broadcast_if_small
 from ..operators.cleaning import (
     CLEAN_COLUMNS,
     REMOVAL_KEY,
@@ -33,7 +33,7 @@ from ..operators.cleaning import (
     removal_keys,
     standardise_lines,
 )
-from ..sources.sinks import publish_table, read_published
+from ..sources.published import PublishedTable
 from ..sources.tables import RAW_LINE_SCHEMA
 from .common import BATCH, file_stream, read_batches, run_available, write_batch_partition
 
@@ -83,12 +83,36 @@ class CleanLineStore:
         write_batch_partition(new, self.path, batch_id, (MONTH,))
         return self.lines().where(F.col(BATCH) == batch_id)
 
-    def months_of_removed_lines(self, removals: DataFrame) -> list[int]:
-        """Months holding stored lines that a removal request names."""
-        keys = broadcast_if_small(removal_keys(removals))
-        removed = self.lines().join(keys, list(REMOVAL_KEY), "left_semi")
-        # Months are bounded by the calendar span: a small list.
-        return [r[0] for r in removed.select(MONTH).distinct().collect()]
+    def next_batch(self) -> int:
+        """One more than the last batch that has lines here."""
+        last = self.lines().agg(F.max(BATCH)).first()[0]
+        return 0 if last is None else last + 1
+
+
+class AppliedRemovals:
+    """Removal requests that summaries already take into account.
+
+    Batches apply all requests known at the time to their own lines. A request
+    that comes later concerns lines merged before it; :meth:`late` finds them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, removals: DataFrame, store: CleanLineStore):
+        self.path, self.store = path, store
+        applied = read_batches(spark, path, KEYS_SCHEMA)
+        self.number = (applied.agg(F.max(BATCH)).first()[0] or 0) + 1
+        self.new = removal_keys(removals).join(applied, list(REMOVAL_KEY), "left_anti")
+        self._before = store.next_batch()
+
+    def late(self) -> DataFrame:
+        """Lines merged by earlier runs that a new request names."""
+        return self.store.lines(before=self._before).join(self.new, list(REMOVAL_KEY), "left_semi")
+
+    def done(self) -> None:
+        """Remember the new requests, once all that they concern is refreshed."""
+        write_batch_partition(self.new, self.path, self.number)
+
+
+KEYS_SCHEMA = f"invoice_no string, stock_code string, {BATCH} bigint"
 
 
 def clean_from_store(lines: DataFrame, removals: DataFrame) -> DataFrame:
@@ -109,12 +133,24 @@ def incremental_clean_merge(
     table; running again with the same ``work_dir`` resumes where it stopped.
     """
     store = CleanLineStore(spark, posixpath.join(work_dir, "store"))
+    requests = AppliedRemovals(spark, posixpath.join(work_dir, "applied_removals"), removals, store)
+    table = PublishedTable(spark, posixpath.join(work_dir, "clean"), months_index("invoice_date"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch, batch_id)
 
     stream = file_stream(spark, deliveries, RAW_LINE_SCHEMA, max_files_per_trigger)
     run_available(stream, handle, posixpath.join(work_dir, "checkpoint"))
-    published = posixpath.join(work_dir, "clean")
-    publish_table(clean_from_store(store.lines(), removals), published)
-    return read_published(spark, published)
+    version, merged = table.current(), {"batches": store.next_batch()}
+    if version is None:
+        table.replace(clean_from_store(store.lines(), removals), lambda _: merged)
+    else:
+        new = store.lines().where(F.col(BATCH) >= version.facts["batches"]).select(MONTH)
+        # Months are bounded by the calendar span: a small list.
+        months = [r[0] for r in new.union(requests.late().select(MONTH)).distinct().collect()]
+        lines = store.lines().where(F.col(MONTH).isin(months))
+        if months:
+            parts = ["none" if m < 0 else str(m) for m in months]
+            table.update(version, parts, clean_from_store(lines, removals), merged)
+    requests.done()
+    return table.read()

@@ -14,11 +14,10 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.csv_lines import PARSED_COLUMNS, parse_csv_lines, rows_flagged
+from ..sources.csv_lines import PARSED_COLUMNS, QUARANTINE_COLUMNS, parse_csv_lines, rows_flagged
 from ..sources.tables import CSV_TEXT_SCHEMA
 from .common import BATCH, file_stream, read_batches, run_available, write_batch_partition
 
-QUARANTINE_COLUMNS = ("file_name", "line_no", "line_text")
 RAW_SCHEMA = (
     "file_name string, line_no bigint, invoice_no string, stock_code string, description string, "
     "quantity int, invoice_date timestamp_ntz, unit_price decimal(10,2), customer_id string, country string, "

@@ -8,6 +8,10 @@ ranks below every dated one). Distinct sale invoices
 stay exact across batches through a table of (customer, invoice) pairs
 already counted. Summary versions are written per batch id, so a replayed
 batch recomputes its version from the previous one instead of adding twice.
+
+Minima and maxima can't be taken back, so a removal request that names lines
+of earlier runs has their customers summarised anew from the store when the
+stream has stopped. Pairs that no longer count are then withdrawn.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import is_cancellation, is_sale
 from ..sources.sinks import path_exists
 from ..sources.tables import RAW_LINE_SCHEMA
-from .clean_merge import CleanLineStore, clean_from_store
+from .clean_merge import AppliedRemovals, CleanLineStore, clean_from_store
 from .common import BATCH, file_stream, list_names, read_batches, run_available, write_batch_partition
 
 SUMMARY_COLUMNS = (
@@ -33,7 +37,8 @@ SUMMARY_COLUMNS = (
     "last_country",
 )
 _STATE = "_last_country_at"
-PAIRS_SCHEMA = f"customer_id int, invoice_no string, {BATCH} bigint"
+# counted: 1 where a pair begins to count, -1 where it is withdrawn.
+PAIRS_SCHEMA = f"customer_id int, invoice_no string, counted int, {BATCH} bigint"
 SUMMARY_SCHEMA = (
     "customer_id int, first_purchase timestamp_ntz, last_purchase timestamp_ntz, sale_invoices bigint, "
     "net_revenue decimal(24,2), cancelled_lines bigint, last_country string, "
@@ -89,37 +94,62 @@ def customer_summary_upsert(
 ) -> DataFrame:
     """Run the stream over ``deliveries``, upserting the summary per batch; return the summary."""
     store = CleanLineStore(spark, posixpath.join(work_dir, "store"))
+    requests = AppliedRemovals(spark, posixpath.join(work_dir, "applied_removals"), removals, store)
     pairs_path = posixpath.join(work_dir, "sale_invoices")
     summary_root = posixpath.join(work_dir, "summary")
 
-    def version_path(batch_id: int) -> str:
-        return posixpath.join(summary_root, f"{BATCH}={batch_id:012d}")
+    def version_name(batch_id: int) -> str:
+        """Names sort by batch; what requests change after it adds their number."""
+        return f"{BATCH}={batch_id:012d}"
 
-    def complete_versions() -> list[int]:
+    def complete_versions() -> list[str]:
         names = [n for n in list_names(spark, summary_root) if n.startswith(f"{BATCH}=")]
-        done = [n for n in names if path_exists(spark, posixpath.join(summary_root, n, "_SUCCESS"))]
-        return sorted(int(n.split("=", 1)[1]) for n in done)
+        return sorted(n for n in names if path_exists(spark, posixpath.join(summary_root, n, "_SUCCESS")))
 
-    def previous_summary(batch_id: int) -> DataFrame:
-        earlier = [b for b in complete_versions() if b < batch_id]
+    def summary(before: str | None = None) -> DataFrame:
+        earlier = [v for v in complete_versions() if before is None or v < before]
         if not earlier:
             return spark.createDataFrame([], SUMMARY_SCHEMA)
-        return spark.read.schema(SUMMARY_SCHEMA).parquet(version_path(earlier[-1]))
+        return spark.read.schema(SUMMARY_SCHEMA).parquet(posixpath.join(summary_root, earlier[-1]))
+
+    def known(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """(clean lines of known customers, their sale invoices)."""
+        clean = clean_from_store(lines, removals).where(F.col("customer_id").isNotNull())
+        return clean, clean.where(is_sale()).select("customer_id", "invoice_no").distinct()
+
+    def counted_pairs(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("customer_id", "invoice_no").agg(F.sum("counted").cast("int").alias("n")).where("n > 0")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_lines = store.merge(batch, batch_id)
-        clean = clean_from_store(new_lines, removals).where(F.col("customer_id").isNotNull())
-        pairs = clean.where(is_sale()).select("customer_id", "invoice_no").distinct()
-        seen = read_batches(spark, pairs_path, PAIRS_SCHEMA, before=batch_id).select("customer_id", "invoice_no")
-        fresh = pairs.join(seen, ["customer_id", "invoice_no"], "left_anti")
+        clean, pairs = known(store.merge(batch, batch_id))
+        seen = counted_pairs(read_batches(spark, pairs_path, PAIRS_SCHEMA, before=batch_id))
+        fresh = pairs.join(seen, ["customer_id", "invoice_no"], "left_anti").withColumn("counted", F.lit(1))
         write_batch_partition(fresh, pairs_path, batch_id)
         counted = read_batches(spark, pairs_path, PAIRS_SCHEMA).where(F.col(BATCH) == batch_id)
-        merged = merge_summaries(previous_summary(batch_id), summarise(clean, counted))
-        merged.write.mode("overwrite").parquet(version_path(batch_id))
+        own = version_name(batch_id)
+        merged = merge_summaries(summary(before=own), summarise(clean, counted))
+        merged.write.mode("overwrite").parquet(posixpath.join(summary_root, own))
+
+    def take_back() -> None:
+        """Summarise the customers anew whose earlier lines new requests name."""
+        touched = requests.late().where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+        if touched.isEmpty():
+            return
+        clean, pairs = known(store.lines().join(touched, "customer_id", "left_semi"))
+        # Negative numbers stand before every batch, so all later ones see what is withdrawn.
+        own = -requests.number
+        others = read_batches(spark, pairs_path, PAIRS_SCHEMA).where(F.col(BATCH) != own)
+        seen = counted_pairs(others.join(touched, "customer_id", "left_semi"))
+        gone = seen.join(pairs, ["customer_id", "invoice_no"], "left_anti")
+        write_batch_partition(gone.select("customer_id", "invoice_no", (-F.col("n")).alias("counted")), pairs_path, own)
+        version = f"{complete_versions()[-1].split('-')[0]}-{requests.number:06d}"
+        kept = summary(before=version).join(touched, "customer_id", "left_anti")
+        renewed = summarise(clean, pairs).withColumn("last_country", F.col(_STATE).getField("c"))
+        both = kept.unionByName(renewed.select(kept.columns))
+        both.write.mode("overwrite").parquet(posixpath.join(summary_root, version))
 
     stream = file_stream(spark, deliveries, RAW_LINE_SCHEMA, max_files_per_trigger)
     run_available(stream, handle, posixpath.join(work_dir, "checkpoint"))
-    versions = complete_versions()
-    if not versions:
-        return spark.createDataFrame([], SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(version_path(versions[-1])).select(*SUMMARY_COLUMNS)
+    take_back()
+    requests.done()
+    return summary().select(*SUMMARY_COLUMNS)

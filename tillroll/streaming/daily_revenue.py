@@ -1,12 +1,12 @@
 """Daily sales revenue kept current from the delivery stream, late lines included.
 
 Every micro-batch first merges its lines into the clean line store (see
-:mod:`tillroll.streaming.clean_merge`). The months that changed (months of
-the batch's new lines, and months holding lines named by removal requests)
-are then recomputed from the store and overwrite their partitions of the
-daily table. A line arriving weeks after its invoice date therefore updates
-its own date, and a replayed batch rewrites the same partitions, so nothing
-is counted twice.
+:mod:`tillroll.streaming.clean_merge`). The months of its new lines are then
+recomputed from the store and overwrite their partitions of the daily table. A
+line arriving weeks after its invoice date therefore updates its own date, and a
+replayed batch rewrites the same partitions, so nothing is counted twice. When
+the stream has stopped, the months of earlier lines that new removal requests
+name are refreshed too, whether or not anything was delivered.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ..functions.calendar import months_index
 from ..functions.columns import is_sale
 from ..sources.sinks import path_exists
 from ..sources.tables import RAW_LINE_SCHEMA
-from .clean_merge import MONTH, CleanLineStore, clean_from_store
+from .clean_merge import MONTH, AppliedRemovals, CleanLineStore, clean_from_store
 from .common import file_stream, run_available
 
 DAILY_COLUMNS = ("revenue_date", "daily_rev", "sale_lines", "invoices")
@@ -49,12 +49,12 @@ def streaming_daily_revenue(
 ) -> DataFrame:
     """Run the stream over ``deliveries`` and return the daily table."""
     store = CleanLineStore(spark, posixpath.join(work_dir, "store"))
+    requests = AppliedRemovals(spark, posixpath.join(work_dir, "applied_removals"), removals, store)
     daily_path = posixpath.join(work_dir, "daily")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store.merge(batch, batch_id)
-        changed = {r[0] for r in new.select(MONTH).distinct().collect()}
-        changed |= set(store.months_of_removed_lines(removals))
+    def refresh(lines: DataFrame) -> None:
+        """Recompute the months of these lines, a list bounded by the calendar span."""
+        changed = [r[0] for r in lines.select(MONTH).distinct().collect()]
         if not changed:
             return
         lines = store.lines().where(F.col(MONTH).isin(sorted(changed)))
@@ -82,7 +82,9 @@ def streaming_daily_revenue(
         )
 
     stream = file_stream(spark, deliveries, RAW_LINE_SCHEMA, max_files_per_trigger)
-    run_available(stream, handle, posixpath.join(work_dir, "checkpoint"))
+    run_available(stream, lambda batch, batch_id: refresh(store.merge(batch, batch_id)), posixpath.join(work_dir, "checkpoint"))
+    refresh(requests.late())
+    requests.done()
     if not path_exists(spark, daily_path):
         return spark.createDataFrame([], DAILY_SCHEMA)
     return spark.read.parquet(daily_path).where(F.col("revenue_date").isNotNull()).select(*DAILY_COLUMNS)
