@@ -52,8 +52,8 @@ CLEAN_COLUMNS = (
 REMOVAL_KEY = ("invoice_no", "stock_code")
 
 
-def standardise_lines(raw: DataFrame) -> DataFrame:
-    """The eight business columns in their standard form."""
+def standardise_lines(raw: DataFrame, *kept: str) -> DataFrame:
+    """The eight business columns in their standard form, and the columns to be ``kept`` as they are."""
     return raw.select(
         F.col("invoice_no"),
         standard_code("stock_code").alias("stock_code"),
@@ -63,6 +63,7 @@ def standardise_lines(raw: DataFrame) -> DataFrame:
         F.col("unit_price"),
         parse_customer_id("customer_id").alias("customer_id"),
         blank_to_null("country").alias("country"),
+        *kept,
     )
 
 

@@ -442,3 +442,16 @@ SELECT r_score, f_score, m_score, count(*) AS customer_count,
 FROM s GROUP BY 1, 2, 3
 """
 )
+
+WEEKLY_STREAK_ACROSS_YEARS_SQL = (
+    CLEAN_LINES_CTE
+    + """
+, w AS (
+  SELECT DISTINCT customer_id, date_trunc('week', invoice_date) AS week FROM clean
+  WHERE transaction_type = 'Sale' AND customer_id IS NOT NULL AND invoice_date IS NOT NULL
+),
+r AS (SELECT customer_id, week - to_days(CAST(7 * row_number() OVER (PARTITION BY customer_id ORDER BY week) AS INTEGER)) AS run FROM w),
+n AS (SELECT customer_id, run, count(*) AS weeks FROM r GROUP BY 1, 2)
+SELECT customer_id, max(weeks) AS longest_weekly_streak FROM n GROUP BY 1
+"""
+)

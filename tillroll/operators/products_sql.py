@@ -199,3 +199,17 @@ WHERE nb_customers > (SELECT avg(nb_customers) FROM c)
   AND revenue_per_customer < (SELECT avg(revenue_per_customer) FROM c)
 """
 )
+
+LOW_AND_FALLING_PRODUCTS_SQL = (
+    CLEAN_LINES_CTE
+    + """
+, y AS (SELECT min(invoice_year) AS a, max(invoice_year) AS b FROM clean),
+h AS (
+  SELECT stock_code, coalesce(sum(quantity) FILTER (WHERE invoice_year = a), 0) AS first_half_qty,
+         coalesce(sum(quantity) FILTER (WHERE invoice_year = b), 0) AS second_half_qty
+  FROM clean, y WHERE transaction_type = 'Sale' GROUP BY 1
+)
+SELECT *, second_half_qty - first_half_qty AS trajectory FROM h
+WHERE second_half_qty < 20 AND second_half_qty < first_half_qty
+"""
+)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_cancellation, is_known_customer, is_sale, pct
+from ..functions.calendar import months_index
+from ..functions.columns import is_cancellation, is_known_customer, is_sale, pct, ratio
 from .ranking import with_percent_rank
 from .topk import top_n
 
@@ -327,3 +328,53 @@ def cancelled_invoice_share(clean: DataFrame) -> DataFrame:
     ).withColumn(
         "cancellation_invoice_rate_pct", pct(F.col("cancelled_invoices"), F.col("total_invoices"))
     )
+
+
+def revenue_change_drivers(clean: DataFrame) -> DataFrame:
+    """Each month's revenue change against a year earlier, split into product range, volume and price.
+
+    Every product's month stands once for itself and once as the year-earlier
+    month of the following year, so one aggregation pairs the two without a join.
+    """
+    lines = dated_sale_lines(clean).where(F.col("line_revenue").isNotNull()).withColumn("_month", months_index("invoice_date"))
+    monthly = lines.groupBy("_month", "stock_code").agg(F.sum("line_revenue").alias("_revenue"), F.sum("quantity").alias("_units"))
+    both = monthly.select("stock_code", "_revenue", "_units", F.inline(F.array(
+        F.struct(F.col("_month").alias("_month"), F.lit(True).alias("_now")), F.struct((F.col("_month") + 12).alias("_month"), F.lit(False).alias("_now")),
+    )))
+    of = {(when, c): F.max(F.when(F.col("_now") == (when == "now"), F.col(c))).alias(f"{when}{c}") for when in ("now", "then") for c in ("_revenue", "_units")}
+    products = both.groupBy("_month", "stock_code").agg(*of.values())
+    now, then = F.col("now_revenue"), F.col("then_revenue")
+    units, price, old_price = F.col("now_units"), ratio(now, F.col("now_units")), ratio(then, F.col("then_units"))
+    kept = now.isNotNull() & then.isNotNull()
+
+    def money(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(24,2)")
+
+    def effect(value: Column) -> Column:
+        total = F.coalesce(F.sum(F.when(kept, value)), F.lit(0.0))
+        return F.when(F.abs(total) >= 0.005, total).otherwise(0.0)
+
+    months = products.groupBy("_month").agg(
+        F.sum("now_revenue").cast("decimal(24,2)").alias("revenue"), F.sum("then_revenue").cast("decimal(24,2)").alias("revenue_year_before"),
+        money(F.when(then.isNull(), now)).alias("new_products"), money(F.when(now.isNull(), -then)).alias("dropped_products"),
+        effect((units - F.col("then_units")) * old_price).alias("volume_effect"), effect(units * (price - old_price)).alias("price_effect"),
+    )
+    year, month = F.floor(F.col("_month") / 12).cast("int"), (F.col("_month") % 12 + 1).cast("int")
+    compared = months.where(F.col("revenue").isNotNull() & F.col("revenue_year_before").isNotNull())
+    return compared.select(year.alias("invoice_year"), month.alias("invoice_month"), *(c for c in months.columns if c != "_month"))
+
+
+def sales_cube(clean: DataFrame) -> DataFrame:
+    """Revenue, units, invoices and customers at every level of month, country and product."""
+    times = (("month", ["invoice_year", "invoice_month"]), ("year", ["invoice_year"]), ("all", []))
+    keys = ["invoice_year", "invoice_month", "country", "stock_code"]
+    sets = [[*time, *country, *code] for _, time in times for country in ([], ["country"]) for code in ([], ["stock_code"])]
+    lines = sale_lines(clean).select(*keys, "line_revenue", "quantity", "invoice_no", "customer_id")
+    cube = lines.groupingSets([[F.col(c) for c in s] for s in sets], *(F.col(c) for c in keys)).agg(
+        F.when(F.grouping("invoice_month") == 0, "month").when(F.grouping("invoice_year") == 0, "year").otherwise("all").alias("time_level"),
+        (F.grouping("country") == 0).alias("by_country"), (F.grouping("stock_code") == 0).alias("by_product"),
+        F.coalesce(F.sum("line_revenue"), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+        F.count_distinct("invoice_no").alias("invoices"), F.count_distinct("customer_id").alias("customers"),
+    )
+    return cube.select("time_level", "by_country", "by_product", *keys, "revenue", "units", "invoices", "customers")

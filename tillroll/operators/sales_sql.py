@@ -228,3 +228,39 @@ SELECT count(DISTINCT invoice_no) FILTER (WHERE transaction_type = 'Cancellation
 FROM clean
 """
 )
+
+REVENUE_CHANGE_DRIVERS_SQL = (
+    CLEAN_LINES_CTE
+    + """
+, p AS (
+  SELECT date_trunc('month', invoice_date) AS m, coalesce(stock_code, '') AS code, sum(line_revenue) AS r, sum(quantity) AS u
+  FROM clean WHERE transaction_type = 'Sale' AND invoice_date IS NOT NULL AND line_revenue IS NOT NULL GROUP BY 1, 2
+),
+t AS (SELECT m, sum(r) AS r FROM p GROUP BY 1),
+j AS (
+  SELECT coalesce(a.m, b.m + INTERVAL 1 YEAR) AS m, a.r AS ar, b.r AS br, a.u AS au, b.u AS bu
+  FROM p a FULL JOIN p b ON a.m = b.m + INTERVAL 1 YEAR AND a.code = b.code
+),
+e AS (
+  SELECT m, coalesce(sum(ar) FILTER (WHERE br IS NULL), 0) AS new_products, coalesce(-sum(br) FILTER (WHERE ar IS NULL), 0) AS dropped_products,
+         coalesce(sum((au - bu) * (br::DOUBLE / bu)), 0) AS volume_effect, coalesce(sum(au * (ar::DOUBLE / au - br::DOUBLE / bu)), 0) AS price_effect
+  FROM j GROUP BY 1
+)
+SELECT year(e.m) AS invoice_year, month(e.m) AS invoice_month, a.r AS revenue, b.r AS revenue_year_before, new_products, dropped_products,
+       CASE WHEN abs(volume_effect) < 0.005 THEN 0 ELSE volume_effect END AS volume_effect,
+       CASE WHEN abs(price_effect) < 0.005 THEN 0 ELSE price_effect END AS price_effect
+FROM e JOIN t a ON a.m = e.m JOIN t b ON b.m + INTERVAL 1 YEAR = e.m
+"""
+)
+
+SALES_CUBE_SQL = (
+    CLEAN_LINES_CTE
+    + """
+SELECT CASE WHEN grouping(invoice_month) = 0 THEN 'month' WHEN grouping(invoice_year) = 0 THEN 'year' ELSE 'all' END AS time_level,
+       grouping(country) = 0 AS by_country, grouping(stock_code) = 0 AS by_product, invoice_year, invoice_month, country, stock_code,
+       coalesce(sum(line_revenue), 0) AS revenue, coalesce(sum(quantity), 0) AS units,
+       count(DISTINCT invoice_no) AS invoices, count(DISTINCT customer_id) AS customers
+FROM clean WHERE transaction_type = 'Sale'
+GROUP BY GROUPING SETS ((invoice_year, invoice_month), (invoice_year), ()), GROUPING SETS ((country), ()), GROUPING SETS ((stock_code), ())
+"""
+)

@@ -179,7 +179,7 @@ PRODUCT_LIFECYCLE_SQL = (
 , l AS (SELECT * FROM clean WHERE {_SALE} AND invoice_date IS NOT NULL),
 mx AS (SELECT max(invoice_date) AS m FROM l),
 b AS (
-  SELECT stock_code, CAST(min(invoice_date) AS DATE) AS first_sale_date, CAST(max(invoice_date) AS DATE) AS last_sale_date,
+  SELECT stock_code, CAST(min(invoice_date) AS DATE) AS first_sale_date, CAST(max(invoice_date) AS DATE) AS last_sale_date, max(invoice_date) AS last_sale,
          avg(quantity) AS average_quantity, stddev_pop(quantity) / NULLIF(avg(quantity), 0) AS stability_index
   FROM l GROUP BY 1
 ),
@@ -204,7 +204,7 @@ SELECT stock_code, first_sale_date, last_sale_date, CAST(active AS INTEGER) AS a
             WHEN active >= 180 THEN 'Mature' ELSE 'Developing' END AS lifecycle_stage,
        CASE WHEN previous_qty IS NULL THEN 'Insufficient History' WHEN current_qty > previous_qty THEN 'Growing'
             WHEN current_qty < previous_qty THEN 'Declining' ELSE 'Stable' END AS demand_trend,
-       CASE WHEN CAST(last_sale_date AS TIMESTAMP) < m - INTERVAL 90 DAY THEN 'Inactive' ELSE 'Active' END AS activity_status,
+       CASE WHEN last_sale < m - INTERVAL 90 DAY THEN 'Inactive' ELSE 'Active' END AS activity_status,
        CASE WHEN active < 90 THEN 'Short-Term' WHEN active <= 364 THEN 'Medium-Term' ELSE 'Long-Term' END
          AS selling_longevity
 FROM j
@@ -228,7 +228,7 @@ PAIR_RULES_SQL = (
     CLEAN_LINES_CTE
     + _BASKETS
     + """
-, n AS (SELECT count(DISTINCT invoice_no) AS n FROM bi),
+, n AS (SELECT count(DISTINCT invoice_no) AS n FROM clean WHERE transaction_type = 'Sale'),
 ib AS (SELECT stock_code, count(*) AS c FROM bi GROUP BY 1)
 SELECT product_a, product_b, pair_baskets,
        pair_baskets * 1.0 / n AS support, 100.0 * pair_baskets / n AS support_pct,
@@ -303,3 +303,37 @@ CANCELLATION_BY_MONTH_SQL = (
 SELECT invoice_year, invoice_month, invoice_month_name, {_RATES} FROM clean GROUP BY 1, 2, 3
 """
 )
+
+BASKET_SIZE_DISTRIBUTION_SQL = (
+    CLEAN_LINES_CTE
+    + f"""
+, i AS (SELECT invoice_no, count(DISTINCT stock_code) AS distinct_products, sum(line_revenue) AS revenue FROM clean WHERE {_SALE} GROUP BY 1),
+s AS (SELECT distinct_products, count(*) AS count_invoices, coalesce(sum(revenue), 0) AS segment_revenue FROM i GROUP BY 1)
+SELECT distinct_products, count_invoices, 100.0 * count_invoices / sum(count_invoices) OVER () AS pct_of_total_invoices,
+       segment_revenue, 100.0 * segment_revenue / NULLIF(sum(segment_revenue) OVER (), 0) AS pct_of_total_revenue,
+       count_invoices * distinct_products * (distinct_products - 1) // 2 AS product_pairs
+FROM s
+"""
+)
+
+PRODUCT_RECOMMENDATIONS_SQL = (
+    CLEAN_LINES_CTE
+    + f"""
+, l AS (SELECT * FROM clean WHERE {_SALE} AND regexp_matches(stock_code, '^[0-9]{{5}}')),
+bi AS (SELECT DISTINCT invoice_no, stock_code FROM l),
+ib AS (SELECT stock_code, count(*) AS c FROM bi GROUP BY 1),
+p AS (
+  SELECT a.stock_code AS a, b.stock_code AS b, count(*) AS n FROM bi a JOIN bi b USING (invoice_no)
+  WHERE a.stock_code <> b.stock_code GROUP BY 1, 2 HAVING count(*) >= 10
+),
+own AS (SELECT DISTINCT customer_id, stock_code FROM l WHERE customer_id IS NOT NULL),
+c AS (
+  SELECT customer_id, b, a, p.n * 1.0 / ib.c AS confidence,
+         row_number() OVER (PARTITION BY customer_id, b ORDER BY p.n * 1.0 / ib.c DESC, a) AS best
+  FROM own JOIN p ON p.a = own.stock_code JOIN ib ON ib.stock_code = p.a
+  WHERE NOT EXISTS (SELECT 1 FROM own o WHERE o.customer_id = own.customer_id AND o.stock_code = p.b)
+),
+k AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, b) AS rank_no FROM c WHERE best = 1)
+SELECT customer_id, rank_no, b AS stock_code, confidence, a AS because_of FROM k WHERE rank_no <= 5
+"""
+)

@@ -17,12 +17,14 @@ from ..operators import (
     clv,
     cohorts,
     customers,
+    deliveries,
     demand,
     geography,
     products,
     quality,
     rfm,
     sales,
+    settlement,
     timeseries,
     validation,
 )
@@ -556,6 +558,53 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_products(_clean(spark, data_dir))
 
 
+# What moves behind the figures: returns, deliveries, baskets, forecasts
+
+
+def match_cancellations_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return settlement.match_cancellations_to_sales(_clean(spark, data_dir))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.month_close_restatement(_raw(spark, data_dir), read_line_removals(spark, data_dir))
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_audit(_raw(spark, data_dir))
+
+
+def collated_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.collated_product_sales(_clean(spark, data_dir))
+
+
+def low_and_falling_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.low_and_falling_products(_clean(spark, data_dir))
+
+
+def weekly_streak_across_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.weekly_streak_across_years(_clean(spark, data_dir))
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.basket_size_distribution(_clean(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_recommendations(_clean(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.demand_forecast(_clean(spark, data_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.revenue_change_drivers(_clean(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.sales_cube(_clean(spark, data_dir))
+
+
 # Streaming jobs: each run processes every delivery available under data_dir in
 # a fresh work folder of the shared directory, then returns the table it keeps.
 
