@@ -36,13 +36,14 @@ from ..operators import (
     quality,
     rfm,
     sales,
+    settlement,
     timeseries,
     validation,
 )
 from ..operators.cleaning import build_clean_lines
-from ..sources.csv_lines import load_csv_lines, quarantined_csv_lines
 from ..sources.sinks import latest_version_path, new_work_dir, publish_table, read_published
-from ..sources.tables import read_csv_text, read_line_removals, read_retail_lines
+from ..sources.tables import read_line_removals, read_retail_lines
+from .context import export_lines
 
 # Report tables refreshed from the clean line table, by name.
 REPORTS: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = (
@@ -135,6 +136,15 @@ REPORTS: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = (
     ("cancellation_by_customer", cancellations.cancellation_by_customer),
     ("cancellation_by_country", cancellations.cancellation_by_country),
     ("cancellation_by_month", cancellations.cancellation_by_month),
+    ("match_cancellations_to_sales", settlement.match_cancellations_to_sales),
+    ("collated_product_sales", products.collated_product_sales),
+    ("low_and_falling_products", products.low_and_falling_products),
+    ("weekly_streak_across_years", customers.weekly_streak_across_years),
+    ("basket_size_distribution", baskets.basket_size_distribution),
+    ("product_recommendations", baskets.product_recommendations),
+    ("demand_forecast", demand.demand_forecast),
+    ("revenue_change_drivers", sales.revenue_change_drivers),
+    ("sales_cube", sales.sales_cube),
     ("approx_monthly_customers", approx.approx_monthly_customers),
     ("approx_top_products", approx.approx_top_products),
 )
@@ -176,9 +186,9 @@ def nightly_refresh(
             written.append((name, latest_version_path(spark, base)))
         return read_published(spark, base)
 
-    text = read_csv_text(spark, data_dir)
-    exports = publish("export_lines", load_csv_lines(text))
-    publish("export_quarantine", quarantined_csv_lines(text))
+    parsed, bad = export_lines(spark, data_dir)
+    exports = publish("export_lines", parsed)
+    publish("export_quarantine", bad)
 
     raw = read_retail_lines(spark, data_dir).unionByName(exports_as_raw_lines(exports))
     clean = publish("clean_lines", build_clean_lines(raw, read_line_removals(spark, data_dir)))

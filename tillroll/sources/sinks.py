@@ -44,20 +44,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_dir(spark), "tillroll", name, uuid.uuid4().hex)
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
+def materialise(df: DataFrame, name: str, free_shuffles: bool = True) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     This cuts the lineage, so a lost executor costs a re-read and not a
     recomputation, and every later use sees the same rows in the same ranges.
     Spark deletes shuffle files when the driver's references to them are
     collected; asking for that here keeps a long job from holding the shuffles
-    of all its finished steps on disk.
+    of all its finished steps on disk. Steps with small shuffles save that time
+    with ``free_shuffles=False``.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    if free_shuffles:
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
