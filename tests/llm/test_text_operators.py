@@ -184,7 +184,7 @@ def test_repeated_lines_without_spaces_go_too(spark):
 
 def test_near_copies_of_a_line_are_found_among_unlike_lines_with_a_common_phrase(spark, monkeypatch):
     # Made-up lines: one long phrase in all of them, and an ending that only two share.
-    monkeypatch.setattr(fuzzy_lines, "_BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(fuzzy_lines, "_BLOCK_CHARACTERS", 2000)
     phrase = " ".join(f"common{i * i}" for i in range(20))
     endings = [" ".join(f"own{i}word{j}" for j in range(12)) for i in range(40)]
     rows = [(i, f"{phrase} {endings[i % 40]}{'.' * (i // 40)}") for i in range(80)]
@@ -252,3 +252,18 @@ def test_benchmark_passages_with_replaced_words(spark):
     for most, want in ((0, {0}), (1, {0, 1, 2, 3}), (2, {0, 1, 2, 3, 4})):
         rows = [decontamination.with_benchmark_hits(texts.where(F.col("doc_id") == i), items, changed_words=most).first() for i in range(5)]
         assert {r.doc_id for r in rows if r.item_ids == [1]} == want
+
+
+def test_small_edits_of_short_lines_are_found(spark):
+    """Lines of 80 to 200 characters with one letter changed, next to unlike lines; all made up."""
+    rng = np.random.default_rng(8)
+    letters = list("abcdefghijklmnopqrstuvwxyz     ")
+    lines = ["x" + "".join(rng.choice(letters, rng.integers(80, 200))) + "x" for _ in range(400)]
+    edited = []
+    for line in lines:
+        at = int(rng.integers(1, len(line) - 1))
+        edited.append(line[:at] + "é" + line[at + 1 :])
+    texts = spark.createDataFrame([(0, "\n".join(lines)), (1, "\n".join(edited))], "doc_id long, text string")
+    removed = {r.doc_id: r.n_removed for r in fuzzy_lines.without_repeated_lines(texts).collect()}
+    assert removed[0] == 0
+    assert removed[1] >= 0.9 * len(lines)

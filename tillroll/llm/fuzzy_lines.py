@@ -4,8 +4,9 @@ A line is described by its character shingles: the characters that follow each
 place of it, whatever they are. The lowest hashes of the shingles at the starts of
 words are its MinHash signature; lines that share two of them are candidates, whose
 whole shingle sets are then compared: first with one line for all that share a key,
-then among those that are still apart. Linked lines form components, and of each
-component the first line stays.
+then among those that are still apart. Lines travel as text, and their shingles are
+cut where two of them meet. Linked lines form components, and of each component the
+first line stays.
 """
 
 from __future__ import annotations
@@ -20,13 +21,12 @@ MIN_SIMILARITY = 0.8
 
 # Scripts from Thai on put more into a character, and most of them no spaces between words.
 _DENSE = r"[\p{L}&&[^\x00-\u0DFF]]"
-_SHINGLE = rf"(?s)(?=({_DENSE}.{{3}}|.{{12}}))"
-_EVERYWHERE = _SHINGLE + "."
+_EVERYWHERE = rf"(?s)(?=({_DENSE}.{{3}}|.{{8}}))."
 # Long words, such as hashes, start anew every 12 characters.
-_AT_WORDS = _SHINGLE + rf"(?:{_DENSE}|[\p{{L}}\p{{N}}&&[\x00-\u0DFF]]{{1,12}}+)"
+_AT_WORDS = rf"(?s)(?=({_DENSE}.{{3}}|.{{12}}))(?:{_DENSE}|[\p{{L}}\p{{N}}&&[\x00-\u0DFF]]{{1,12}}+)"
 _SIGNATURE = 4
-# Shingles in a block of lines that one row holds to compare them.
-_BLOCK_SHINGLES = 1 << 16
+# Characters in a block of lines that one row holds to compare them.
+_BLOCK_CHARACTERS = 1 << 16
 
 
 def _folded(line: Column) -> Column:
@@ -67,7 +67,7 @@ def _alike(a: Column, b: Column, min_similarity: float) -> Column:
     return possible & (shared >= min_similarity * (both - shared))
 
 
-def _links_within(met: DataFrame, groups: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+def _links_within(met: DataFrame, groups: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """Links between lines that share a band and are still in different groups.
 
     The lines of a band are dealt into blocks, and every two blocks (i, j) meet in
@@ -83,23 +83,28 @@ def _links_within(met: DataFrame, groups: DataFrame, sets: DataFrame, min_simila
         F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), F.min_by("component", "content").alias("first")
     )
     mixed = grouped.join(apart.where("x <> y and n > 2").select("band", "first"), "band").withColumn("stray", F.col("component") != F.col("first"))
-    members = materialise(mixed.drop("first").join(sets.select("content", F.size("shingles").alias("size")), "content"), "line_members")
-    filled = lambda stray: F.ceil(F.sum(F.when(F.col("stray") == stray, F.col("size"))) / _BLOCK_SHINGLES).cast("int")
+    members = materialise(mixed.drop("first").join(texts.select("content", F.length("line").alias("size")), "content"), "line_members")
+    filled = lambda stray: F.ceil(F.sum(F.when(F.col("stray") == stray, F.col("size"))) / _BLOCK_CHARACTERS).cast("int")
     blocks = members.groupBy("band").agg(filled(False).alias("settled"), filled(True).alias("strays"))
     within = lambda n: F.pmod(F.xxhash64("content"), F.col(n)).cast("int")
     own = F.when(F.col("stray"), F.col("settled") + within("strays")).otherwise(within("settled"))
     others = F.sequence(F.when(F.col("stray"), F.lit(0)).otherwise(F.col("settled")), F.col("settled") + F.col("strays") - 1)
     copies = members.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(others))
     copies = copies.select("band", "content", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    line = F.struct("own", "content", "component", "shingles")
-    met_blocks = copies.join(sets, "content").groupBy("band", "i", "j").agg(F.collect_list(line).alias("lines"))
+    line = F.struct("own", "content", "component", "line")
+    met_blocks = copies.join(texts, "content").groupBy("band", "i", "j").agg(F.collect_list(line).alias("lines"))
+    cut = lambda x: F.struct(x["own"].alias("own"), x["content"].alias("content"), x["component"].alias("component"), _shingles(x["line"], _EVERYWHERE).alias("shingles"))
 
     def new_link(a: Column, b: Column) -> Column:
         once = (a["own"] < b["own"]) | ((F.col("i") == F.col("j")) & (a["content"] < b["content"]))
         return once & (a["component"] != b["component"]) & _alike(a["shingles"], b["shingles"], min_similarity)
 
-    links_of = lambda a: F.transform(F.filter("lines", lambda b: new_link(a, b)), lambda b: F.struct(a["content"].alias("a"), b["content"].alias("b")))
-    return met_blocks.select(F.inline(F.flatten(F.transform("lines", links_of))))
+    def links_of(lines: Column) -> Column:
+        of = lambda a: F.transform(F.filter(lines, lambda b: new_link(a, b)), lambda b: F.struct(a["content"].alias("a"), b["content"].alias("b")))
+        return F.flatten(F.transform(lines, of))
+
+    # An array of one element binds the shingles, so that each line is cut once.
+    return met_blocks.select("i", "j", F.inline(F.flatten(F.transform(F.array(F.transform("lines", cut)), links_of)))).select("a", "b")
 
 
 def repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -118,13 +123,13 @@ def repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY)
     asked = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
     # The text of a content is read once, at its first place.
     found = _lines(documents).drop("content").join(asked.select("content", "first.*"), ["doc_id", "place"])
-    sets = found.select("content", _shingles(F.col("line"), _EVERYWHERE).alias("shingles"))
-    sets = materialise(sets.dropDuplicates(["content"]), "line_shingles")
-    side = lambda name: sets.select(F.col("content").alias(name), F.col("shingles").alias(f"shingles_{name}"))
-    compared = pairs.join(side("a"), "a").join(side("b"), "b")
-    links = compared.where(_alike(F.col("shingles_a"), F.col("shingles_b"), min_similarity)).select("a", "b")
+    texts = materialise(found.select("content", "line").dropDuplicates(["content"]), "line_texts")
+    side = lambda name: texts.select(F.col("content").alias(name), F.col("line").alias(f"line_{name}"))
+    sets = F.struct(*(_shingles(F.col(f"line_{name}"), _EVERYWHERE).alias(name) for name in ("a", "b")))
+    similar = F.exists(F.array(sets), lambda s: _alike(s["a"], s["b"], min_similarity))
+    links = pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
     groups = components(links, "a", "b")
-    more = _links_within(met, groups, sets, min_similarity)
+    more = _links_within(met, groups, texts, min_similarity)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), "a", "b")
 
     groups = groups.withColumnRenamed("node", "content")
