@@ -2,11 +2,15 @@
 
 Every page becomes a tree of elements. An element's density is its characters
 per tag, lowered by the share of them that lies in links. The element whose
-children have the largest densities in sum holds the main text; the smallest
-density on its path to the page's body is the threshold that a child has to
-reach to be kept, headings and paragraphs aside. Elements that state by name or class that they
+children have the largest densities in sum lies in the main text; the smallest
+density on its path to the page's body is the threshold for dense elements.
+From there the search goes outwards, to the page's article if it marks one, else to the
+element that holds all dense parts, so that an article of several sections stays whole.
+An article keeps all it holds. Elsewhere, lists of links before the first or after the last
+dense part are taken for menus. Elements that state by name or class that they
 aren't content (menus, notices, adverts, reader comments and the like) take no part, unless such
 a class is on an element with most of the page's unlinked text and no article is beside it.
+The time taken grows in proportion to the page's length.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,13 +29,14 @@ from .words import slices
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|$)|<[!?][^>]*(?:>|$)",
     re.S | re.I,
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time u var".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_ARTICLE = frozenset("article main h1".split())
+_WHOLE = frozenset("article main".split())
+_ARTICLE = _WHOLE | {"h1"}
 # Kept in the main element even if all of their text is linked.
 _KEPT = _INLINE | _HEADINGS | {"p"}
 _LEFT_OUT = frozenset("head nav footer aside form menu dialog button select".split())
@@ -49,10 +55,12 @@ _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset fo
 
 
 class _Node:
-    __slots__ = ("characters", "children", "density", "link_characters", "link_tags", "marked", "name", "out", "own", "parent", "signs", "tags", "unlinked")
+    __slots__ = ("block", "characters", "children", "density", "link_characters", "link_tags", "marked", "name", "out", "own", "parent", "signs", "tags", "unlinked")
 
     def __init__(self, name: str, parent: _Node | None, out: bool) -> None:
         self.name, self.parent, self.out = name, parent, out
+        # The nearest element around the text that isn't inline.
+        self.block: _Node = parent.block if parent and name in _INLINE else self
         self.children: list[_Node | str] = []
         self.marked = False
         self.characters = self.tags = self.link_characters = self.link_tags = self.own = self.signs = self.unlinked = 0
@@ -68,6 +76,16 @@ def _parse(page: str) -> list[_Node]:
     """All elements in page order; the first one is the root."""
     top = _Node("body", None, False)
     nodes, at, last = [top], top, 0
+    open_names: Counter[str] = Counter()
+
+    def close(node: _Node) -> _Node:
+        """Close an open element and all within it; what follows belongs to its parent."""
+        inner = at
+        while inner is not node.parent:
+            open_names[inner.name] -= 1
+            inner = inner.parent
+        return inner
+
     for found in _TOKEN.finditer(page):
         if found.start() > last:
             at.children.append(page[last : found.start()])
@@ -76,11 +94,11 @@ def _parse(page: str) -> list[_Node]:
             continue
         name = found[3].lower()
         if found[2]:
-            open_node = at
-            while open_node.parent and open_node.name != name:
-                open_node = open_node.parent
-            if open_node.parent:
-                at = open_node.parent
+            if open_names[name] > 0:
+                open_node = at
+                while open_node.name != name:
+                    open_node = open_node.parent
+                at = close(open_node)
             continue
         if name in ("html", "body"):
             continue
@@ -88,17 +106,15 @@ def _parse(page: str) -> list[_Node]:
             at.children.append(" " if name in ("br", "hr") else "")
             continue
         ended = {"p"} if name in _ENDS_PARAGRAPH else _ENDS.get(name, ())
-        open_node = at
-        while ended and open_node.parent and (open_node.name in _INLINE or open_node.name in ended):
-            open_node = open_node.parent
-            if open_node is not at and any(isinstance(c, _Node) and c.name in ended for c in open_node.children[-1:]):
-                at = open_node
+        while at.block is not top and at.block.name in ended:
+            at = close(at.block)
         node = _Node(name, at, at.out or name in _LEFT_OUT)
         node.marked = _is_marked(found[4])
         if name == "header" and at is top:
             node.out = True
         at.children.append(node)
         nodes.append(node)
+        open_names[name] += 1
         at = node
     if last < len(page):
         at.children.append(page[last:])
@@ -145,17 +161,43 @@ def _weigh(nodes: list[_Node]) -> None:
 
 
 def _main(nodes: list[_Node]) -> tuple[_Node, float]:
-    """The element with the largest sum of child densities, and the threshold of its path."""
+    """The element that holds the whole main text, and the least density of a dense part."""
     best, most = nodes[0], -1.0
     for node in nodes:
         total = sum(c.density for c in node.children if isinstance(c, _Node) and not c.out)
         if not node.out and node.name not in _INLINE and total > most:
             best, most = node, total
-    path, node = [best.density], best
-    while node.parent:
-        node = node.parent
-        path.append(node.density)
-    return best, min(path)
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    threshold = min(node.density for node in path)
+    around = next((node for node in path if node.name in _WHOLE), None)
+    if around is None:
+        # An article inside the densest element, if nothing else on the page looks like one.
+        inside = (node for node in nodes if node.name in _WHOLE and not node.out and node.signs == nodes[0].signs)
+        around = next((node for node in inside if 2 * node.unlinked > best.unlinked), None)
+    if around:
+        return around, threshold
+    for inner, outer in zip(path, path[1:]):
+        if any(c is not inner and _is_dense(c, threshold) for c in outer.children):
+            best = outer
+    return best, threshold
+
+
+def _is_dense(child: _Node | str, threshold: float) -> bool:
+    return isinstance(child, _Node) and not child.out and child.unlinked > 0 and child.density >= threshold
+
+
+def _kept_children(best: _Node, threshold: float) -> list[_Node | str]:
+    """All that belongs to the main text; menus at the edges of an unmarked article don't."""
+    if best.name in _WHOLE:
+        return best.children
+    dense = [i for i, c in enumerate(best.children) if _is_dense(c, threshold) and c.name not in _HEADINGS]
+    first, last = (dense[0], dense[-1]) if dense else (0, -1)
+    return [
+        c for i, c in enumerate(best.children)
+        if first <= i <= last or isinstance(c, str) or c.name in _KEPT or c.density >= threshold or not c.link_characters
+    ]
 
 
 def _blocks(node: _Node, blocks: list[list[str]]) -> None:
@@ -178,11 +220,10 @@ def main_text(page: str) -> str:
     _weigh(nodes)
     best, threshold = _main(nodes)
     blocks: list[list[str]] = [[]]
-    for child in best.children:
-        kept = isinstance(child, str) or child.name in _KEPT or child.density >= threshold or not child.link_characters
+    for child in _kept_children(best, threshold):
         if isinstance(child, str):
             blocks[-1].append(child)
-        elif kept:
+        else:
             _blocks(child, blocks)
     texts = (" ".join(html.unescape("".join(b)).split()) for b in blocks)
     return " ".join(t for t in texts if t)
