@@ -4,13 +4,14 @@ Every document's word sequence is recompressed in rounds: neighbouring symbols
 fuse into a new one when a hash puts the first on the left and the second on
 the right side. The new name is a hash of the two, so all tasks name equal
 pairs alike without talking to each other, and equal passages get equal
-symbols away from their ends. After three rounds a symbol spans up to eight
-words and depends on at most four words around it. The symbol over the middle
-word of a 20-word window therefore depends on nothing outside the window, so
-two equal windows always have equal middle symbols.
-
-One row per symbol, keyed by the words that all windows around it share, is
-all that is shuffled. Windows are then compared where keys meet.
+symbols away from their ends. After three rounds the symbol over a word depends
+on nothing further than seven words from it. The symbols over the six middle
+words of a 20-word window are therefore the same in all equal windows. Each window
+takes the one with the lowest hash, so equal windows take equal symbols, and
+neighbouring windows mostly take the same one.
+
+One row for all neighbouring windows with one symbol, keyed by the words that every
+window around it has, is all that is shuffled. Windows are then compared where keys meet.
 """
 
 from __future__ import annotations
@@ -28,8 +29,12 @@ from ..sources.sinks import materialise
 from .words import WHITE_SPACE, mix, runs_of, slices, split_words
 
 WINDOW = 20
-_MIDDLE = WINDOW // 2
 _ROUNDS = 3
+# Words from the edge of a window whose symbols may depend on words outside it.
+_EDGE = 2**_ROUNDS - 1
+_INNER = WINDOW - 2 * _EDGE
+# Bits for the windows of one row: as many as have an inner word in one symbol.
+_BITS = 16
 
 
 def recompress(words: np.ndarray, rows: np.ndarray, rounds: int = _ROUNDS) -> tuple[np.ndarray, np.ndarray]:
@@ -54,36 +59,50 @@ def _keyed_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if n < WINDOW:
                 continue
             rows = np.repeat(np.arange(len(part)), np.diff(found.row_words))
-            _, first = recompress(found.hashes, rows)
+            symbols, first = recompress(found.hashes, rows)
             end = np.r_[first[1:], n]
-            # Windows whose middle word lies in the symbol and that fit in the document.
-            begin, stop = found.row_words[rows[first]], found.row_words[rows[first] + 1]
-            low = np.maximum(first - _MIDDLE, begin)
-            high = np.minimum(end - _MIDDLE, stop - WINDOW + 1)
-            keep = low < high
-            first, end, low, high, begin = (x[keep] for x in (first, end, low, high, begin))
-            if not len(first):
+            chosen = _chosen(symbols, np.repeat(np.arange(len(first)), end - first))
+            # Runs of windows that fit in one document and chose the same symbol.
+            start = np.flatnonzero(rows[: n - WINDOW + 1] == rows[WINDOW - 1 :])
+            if not len(start):
                 continue
-            # Prefix sums give the hash of the words that those windows share, whatever its length.
-            shared = _span_hashes(found.hashes, end - 1 - _MIDDLE, first + _MIDDLE)
+            new = np.r_[True, (np.diff(start) > 1) | (np.diff(chosen[start]) != 0)]
+            low, high = start[new], start[np.r_[new[1:], True]] + 1
+            symbol, begin = chosen[low], found.row_words[rows[low]]
+            # The words that every window with an inner word in the symbol has.
+            shared = _span_hashes(found.hashes, end[symbol] - 1 - _EDGE, first[symbol] + 1 + _EDGE)
             windows = (runs_of(found.hashes, WINDOW) >> np.uint64(32)).astype(np.uint32)
             counts = high - low
             at = np.repeat(low - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
             tails = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(),
-                len(first),
+                len(low),
                 [None, pa.py_buffer(np.r_[0, np.cumsum(counts * 4)].astype(np.int64)), pa.py_buffer(windows[at])],
             ).cast(pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shared.view(np.int64)), pa.array(ids[row + rows[first]]), pa.array((low - begin).astype(np.int32)), tails],
+                [pa.array(shared.view(np.int64)), pa.array(ids[row + rows[low]]), pa.array((low - begin).astype(np.int32)), tails],
                 ["shared", "doc_id", "start", "windows"],
             )
 
 
+def _chosen(symbols: np.ndarray, over: np.ndarray) -> np.ndarray:
+    """For every window, the symbol with the lowest hash over its inner words; the first of equal ones.
+
+    ``over`` holds each word's symbol. The lowest bits of a hash make room for the word's place.
+    """
+    n = len(over) - WINDOW + 1
+    place = np.uint64(7)
+    order = (mix(symbols) & ~place)[over]
+    lowest = order[_EDGE : _EDGE + n]
+    for i in range(1, _INNER):
+        lowest = np.minimum(lowest, order[_EDGE + i : _EDGE + i + n] | np.uint64(i))
+    return over[np.arange(n) + _EDGE + (lowest & place).astype(np.int64)]
+
+
 def _span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of word spans of 13 to 20 words."""
+    """Hashes of word spans of 8 to 15 words."""
     out = np.zeros(len(starts), np.uint64)
-    for i in range(WINDOW):
+    for i in range(2 * _EDGE + 1):
         at = starts + i
         inside = at < ends
         out = np.where(inside, mix(out + words[np.minimum(at, len(words) - 1)]), out)
@@ -130,7 +149,7 @@ def _marks(
     repeated = np.ones(len(window), bool)
     repeated[firsts] = np.isin(window[firsts], earlier)
     bits = np.add.reduceat(repeated.astype(np.int64) << (np.arange(len(row)) - begin[row]), begin)
-    marks = pa.array(rows.column(2).to_numpy().astype(np.int64) * 256 + bits)
+    marks = pa.array(rows.column(2).to_numpy().astype(np.int64) * 2**_BITS + bits)
     hits = pa.array(bits > 0)
     out = pa.RecordBatch.from_arrays([rows.column(1).filter(hits), marks.filter(hits)], names)
     return out, last, np.union1d(known, window[key[row] == last])
@@ -145,7 +164,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(0)
             if marks.is_valid:
                 mark = marks.values.to_numpy()
-                starts = np.concatenate([(mark >> 8)[(mark >> i) & 1 == 1] + i for i in range(8)])
+                starts = np.concatenate([(mark >> _BITS)[(mark >> i) & 1 == 1] + i for i in range(_BITS)])
                 edges = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + WINDOW, minlength=len(words) + 1)
                 keep = np.cumsum(edges)[:-1] == 0
                 removed[-1] = len(words) - int(keep.sum())
