@@ -63,3 +63,14 @@ def test_report_tables_equal_reports_of_the_published_clean_table(spark, refresh
     expected = report(clean)
     stored = spark.read.parquet(tables[f"reports/{name}"]["path"])
     assert_same_rows(stored.columns, stored.collect(), expected.columns, expected.collect(), name)
+
+
+def test_reports_are_not_refreshed_from_a_faulty_clean_table(spark, monkeypatch, tmp_path):
+    def twice(raw, removals):
+        clean = build_clean_lines(raw, removals)
+        return clean.union(clean)
+
+    monkeypatch.setattr(nightly, "build_clean_lines", twice)
+    with pytest.raises(ValueError, match="remaining_duplicates"):
+        nightly.nightly_refresh(spark, data_dir("sf0.001"), out_dir=str(tmp_path))
+    assert (tmp_path / "validation").exists() and not (tmp_path / "reports").exists()

@@ -174,6 +174,9 @@ def nightly_refresh(
     Report tables are independent of each other, so up to ``concurrent_reports``
     of them are written at the same time (Spark runs jobs submitted from
     several threads side by side).
+
+    If the checks show that cleaning went wrong, the run stops with a ValueError after
+    they are stored, and the reports keep their previous versions.
     """
     out = out_dir or new_work_dir(spark, "nightly_refresh")
     written: list[tuple[str, str]] = []
@@ -192,7 +195,7 @@ def nightly_refresh(
 
     raw = read_retail_lines(spark, data_dir).unionByName(exports_as_raw_lines(exports))
     clean = publish("clean_lines", build_clean_lines(raw, read_line_removals(spark, data_dir)))
-    publish("validation", validation.validate_clean_lines(clean))
+    validation.require_sound(publish("validation", validation.validate_clean_lines(clean)))
     with ThreadPoolExecutor(max_workers=concurrent_reports) as pool:
         jobs = [pool.submit(publish, posixpath.join("reports", name), report(clean)) for name, report in REPORTS]
         for job in jobs:
