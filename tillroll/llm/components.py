@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.sinks import materialise
+from ..sources.sinks import discard, materialise
 
 
 def _contract(edges: DataFrame, larger: bool) -> DataFrame:
@@ -28,8 +28,8 @@ def components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Every round contracts the edges towards the smallest neighbour, once over
     larger and once over smaller neighbours, until the edges form stars. No
     round holds a component in one task, and the number of rounds grows with
-    the logarithm of the longest path. Each round is written to the shared
-    folder. NULL ends and self-links are ignored; no edges give no rows.
+    the logarithm of the longest path. Each half of a round is written to the
+    shared folder, and the one before it is deleted. NULL ends and self-links are ignored; no edges give no rows.
     """
     pairs = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u <> v").distinct()
     pairs = materialise(pairs, "components")
@@ -39,6 +39,9 @@ def components(edges: DataFrame, left: str, right: str) -> DataFrame:
         if state == before or state[0] == 0:
             break
         before = state
-        pairs = materialise(_contract(_contract(pairs, larger=True), larger=False), "components")
+        for larger in (True, False):
+            contracted = materialise(_contract(pairs, larger), "components", free_shuffles=not larger)
+            discard(pairs)
+            pairs = contracted
     centres = pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(centres)

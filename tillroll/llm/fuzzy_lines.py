@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from ..sources.sinks import materialise
+from ..sources.sinks import discard, materialise
 
 MIN_SIMILARITY = 0.8
 
@@ -68,7 +68,7 @@ def _alike(a: Column, b: Column, min_similarity: float) -> Column:
 
 
 def _links_within(met: DataFrame, groups: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Links between lines that share a band and are still in different groups.
+    """Links, written already, between lines that share a band and are still in different groups.
 
     The lines of a band are dealt into blocks, and every two blocks (i, j) meet in
     one row. So a row has a bound, a large band is shared out, and only links come out.
@@ -104,7 +104,10 @@ def _links_within(met: DataFrame, groups: DataFrame, texts: DataFrame, min_simil
         return F.flatten(F.transform(lines, of))
 
     # An array of one element binds the shingles, so that each line is cut once.
-    return met_blocks.select("i", "j", F.inline(F.flatten(F.transform(F.array(F.transform("lines", cut)), links_of)))).select("a", "b")
+    links = met_blocks.select("i", "j", F.inline(F.flatten(F.transform(F.array(F.transform("lines", cut)), links_of)))).select("a", "b")
+    links = materialise(links, "line_links")
+    discard(members)
+    return links
 
 
 def repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -130,13 +133,16 @@ def repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY)
     links = pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
     groups = components(links, "a", "b")
     more = _links_within(met, groups, texts, min_similarity)
+    discard(met, texts)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), "a", "b")
 
     groups = groups.withColumnRenamed("node", "content")
     placed = contents.join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))
     kept = placed.groupBy("component").agg(F.min("first").alias("kept"))
     kept = placed.join(kept, "component").select("content", "kept")
-    return signed.join(kept, "content").where(spot != F.col("kept")).select("doc_id", "place")
+    repeated = materialise(signed.join(kept, "content").where(spot != F.col("kept")).select("doc_id", "place"), "repeated_lines")
+    discard(signed)
+    return repeated
 
 
 def without_repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from ..sources.sinks import materialise
+from ..sources.sinks import discard, materialise
 from .words import LOWER_ASCII, WHITE_SPACE, mix, runs_of, slices, split_words
 
 SHINGLE_WORDS = 5
@@ -99,30 +99,39 @@ def overlaps(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return True
 
 
+def _class(grams: np.ndarray) -> int:
+    """A number that sets share exactly if they are equal."""
+    return int.from_bytes(hashlib.blake2b(grams, digest_size=8).digest(), "little", signed=True)
+
+
+def _classes(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for _, part in slices(batch.column(1)):
+                found = [(len(grams), _class(grams) if len(grams) else None) for grams in shingle_sets(part, words)]
+                columns = [pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), *columns], ["doc_id", "n_shingles", "class"])
+                first += len(part)
+
+    return run
+
+
 def _paths(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            ids, first = batch.column(0), 0
-            for _, part in slices(batch.column(1)):
-                classes, sizes, lengths, keys = [], [], [0], []
+            for _, part in slices(batch.column(0)):
+                classes, keys = [], []
                 for grams in shingle_sets(part, words):
-                    sizes.append(len(grams))
-                    code = int.from_bytes(hashlib.blake2b(grams, digest_size=8).digest(), "little", signed=True)
-                    classes.append(code if len(grams) else None)
+                    code = _class(grams)
                     if len(grams) and code not in seen:  # copies within a task send their path once
                         seen.add(code)
                         keys.append(tree_nodes(grams, percent))
-                        lengths.append(len(keys[-1]))
-                    else:
-                        lengths.append(0)
-                flat = np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
-                nodes = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(flat))
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(first, len(part)), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), nodes],
-                    ["doc_id", "n_shingles", "class", "nodes"],
-                )
-                first += len(part)
+                        classes.append(np.full(len(keys[-1]), code))
+                if keys:
+                    nodes = np.concatenate(keys).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(classes))], ["node", "class"])
 
     return run
 
@@ -266,7 +275,7 @@ def _dealt(members: DataFrame, size: Column) -> DataFrame:
 
 
 def _links_around(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between classes that met the same hub ``b`` and are still in different groups.
+    """Links, written already, between classes that met the same hub ``b`` and are still in different groups.
 
     Parities tell which members can have such a link; only their whole sets are
     moved and compared. Tasks emit members and links, never all pairs.
@@ -280,8 +289,11 @@ def _links_around(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     described = _dealt(around, F.lit(_BITS // 64)).join(sets.select("class", "n", "bits"), "class")
     likely = described.groupBy("b", "i", "j").applyInArrow(_with_partners(percent), "b long, class long").distinct()
     likely = materialise(likely.join(sets.select("class", "n"), "class"), "ngram_likely")
+    discard(around)
     whole = _dealt(likely, F.col("n")).join(sets.select("class", "grams"), "class")
-    return whole.groupBy("b", "i", "j").applyInArrow(_links_within(percent), "a long, b long")
+    links = materialise(whole.groupBy("b", "i", "j").applyInArrow(_links_within(percent), "a long, b long"), "ngram_links")
+    discard(likely)
+    return links
 
 
 def ngram_groups(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -295,12 +307,10 @@ def ngram_groups(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent:
     ``doc_id`` and ``text`` are ignored; repeated rows give repeated results.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    paths = materialise(
-        texts.mapInArrow(_paths(words, min_percent), "doc_id long, n_shingles long, class long, nodes array<long>"),
-        "ngram_paths",
-    )
-    classes = paths.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    nodes = paths.select(F.explode("nodes").alias("node"), "class").repartition("node")
+    classed = materialise(texts.mapInArrow(_classes(words), "doc_id long, n_shingles long, class long"), "ngram_classes", free_shuffles=False)
+    classes = classed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    # Paths can be larger than the texts, so they go straight into the shuffle and are never written to a table.
+    nodes = texts.select("text").mapInArrow(_paths(words, min_percent), "node long, class long").repartition("node")
     met = nodes.sortWithinPartitions("node", "class").mapInArrow(_meetings, "a long, b long")
     tried = materialise(met.distinct(), "ngram_meetings")
     asked = tried.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
@@ -308,9 +318,10 @@ def ngram_groups(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent:
     sets = materialise(wanted.mapInArrow(_sets(words), "class long, n long, bits binary, grams binary"), "ngram_sets")
     groups = components(_compared(tried, sets, min_percent), "a", "b")
     more = _links_around(tried, groups, sets, min_percent)
+    discard(tried, sets)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), "a", "b")
 
-    placed = paths.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
+    placed = classed.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class", "doc_id").alias("group"), F.col("class").isNull().alias("alone")
     )
     smallest = placed.groupBy("group", "alone").agg(F.min("doc_id").alias("component_id"))
