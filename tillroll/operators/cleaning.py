@@ -4,8 +4,8 @@ Steps, all lazy DataFrame transformations:
 
 * standardise text: codes trimmed and upper-cased, description and country
   trimmed, blanks to NULL; customer ids parsed to int;
-* drop exact repeats over the eight standardised columns (one hash
-  aggregate, partially combined before the shuffle);
+* drop exact repeats over the eight standardised columns, in one shuffle that
+  also puts the lines in order of their dates;
 * drop lines named in removal requests (anti join on invoice and code);
 * add line revenue, calendar fields and the transaction type.
 """
@@ -67,9 +67,22 @@ def standardise_lines(raw: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def copies_together(lines: DataFrame) -> DataFrame:
+    """Deal lines so that all copies of one lie in one task.
+
+    Lines are to be dealt before they are grouped. Few are copies, and one split of a
+    Parquet file holds many million lines, which a task would keep in memory or spill.
+    """
+    return lines.repartition(*REMOVAL_KEY)
+
+
 def distinct_lines(standardised: DataFrame) -> DataFrame:
-    """One row per distinct line over the eight columns (NULL equals NULL)."""
-    return standardised.dropDuplicates(list(LINE_COLUMNS))
+    """One row per distinct line over the eight columns (NULL equals NULL).
+
+    Every task gets a range of dates, so that a month lies in few tasks; see
+    :func:`copies_together` for why lines are dealt first.
+    """
+    return standardised.repartitionByRange("invoice_date", *REMOVAL_KEY).dropDuplicates(list(LINE_COLUMNS))
 
 
 def removal_keys(removals: DataFrame) -> DataFrame:
@@ -125,17 +138,21 @@ def clean_row_counts(raw: DataFrame, removals: DataFrame) -> DataFrame:
     )
 
 
+def _lines_with_id_given(raw: DataFrame) -> DataFrame:
+    """Standardised lines and whether a customer id was delivered, be it valid or not."""
+    return standardise_lines(raw, (F.trim("customer_id") != "").alias("_id_given"))
+
+
 def _customer_id_counts() -> list:
-    non_blank = F.trim(F.col("customer_id")) != ""
     return [
-        F.count_if(non_blank).alias("non_blank_customer_ids"),
-        F.count_if(non_blank & parse_customer_id("customer_id").isNull()).alias("customer_ids_set_null"),
+        F.count_if("_id_given").alias("non_blank_customer_ids"),
+        F.count_if(F.col("_id_given") & F.col("customer_id").isNull()).alias("customer_ids_set_null"),
     ]
 
 
 def customer_id_report(raw: DataFrame) -> DataFrame:
     """Non-blank raw customer ids that do not parse to an int (they become NULL)."""
-    return raw.agg(*_customer_id_counts())
+    return _lines_with_id_given(raw).agg(*_customer_id_counts())
 
 
 def build_and_count(raw: DataFrame, removals: DataFrame) -> tuple[DataFrame, Callable[[int], dict[str, int]]]:
@@ -147,8 +164,10 @@ def build_and_count(raw: DataFrame, removals: DataFrame) -> tuple[DataFrame, Cal
     the rows are counted anew.
     """
     delivered, distinct, kept = Observation(), Observation(), Observation()
-    lines = raw.observe(delivered, F.count(F.lit(1)).alias("raw_rows"), *_customer_id_counts())
-    lines = distinct_lines(standardise_lines(lines)).observe(distinct, F.count(F.lit(1)).alias("distinct_rows"))
+    # Counted behind the shuffle: lines pass twice before it, first to find the ranges of dates.
+    dealt = _lines_with_id_given(raw).repartitionByRange("invoice_date", *REMOVAL_KEY)
+    dealt = dealt.observe(delivered, F.count(F.lit(1)).alias("raw_rows"), *_customer_id_counts())
+    lines = dealt.dropDuplicates(list(LINE_COLUMNS)).observe(distinct, F.count(F.lit(1)).alias("distinct_rows"))
     clean = add_line_fields(apply_removals(lines, removals)).observe(kept, F.count(F.lit(1)).alias("clean_rows"))
 
     def counts(written: int) -> dict[str, int]:
