@@ -47,14 +47,14 @@ def _state(spark: SparkSession, data_dir: str, *names: str) -> list[list[int]]:
     return out
 
 
-def _up_to_date(table: PublishedTable, inputs: tuple[str, ...], data_dir: str, build) -> PublishedTable:
+def _up_to_date(table: PublishedTable, inputs: tuple[str, ...], data_dir: str, build, dealt: bool = False) -> PublishedTable:
     """Publish the table with ``build`` unless its current version was made from the same inputs."""
     with _lock:
         state = _state(table.spark, data_dir, *inputs)
         version = table.current()
         if version is None or version.facts.get("inputs") != state:
             rows, facts = build()
-            table.replace(rows, lambda written: facts(written) | {"inputs": state})
+            table.replace(rows, lambda written: facts(written) | {"inputs": state}, dealt)
     return table
 
 
@@ -70,7 +70,7 @@ def clean_table(spark: SparkSession, data_dir: str) -> PublishedTable:
         return build_and_count(read_retail_lines(spark, data_dir), read_line_removals(spark, data_dir))
 
     table = published(spark, data_dir, "clean_lines", month_part())
-    return _up_to_date(table, (RETAIL_LINES, LINE_REMOVALS), data_dir, build)
+    return _up_to_date(table, (RETAIL_LINES, LINE_REMOVALS), data_dir, build, dealt=True)
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def remove_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     them and no others.
     """
     table = published(spark, data_dir, "lines_under_removal", month_part())
-    table.replace(add_line_fields(distinct_lines(standardise_lines(read_retail_lines(spark, data_dir)))))
+    table.replace(add_line_fields(distinct_lines(standardise_lines(read_retail_lines(spark, data_dir)))), dealt=True)
     removals, before = read_line_removals(spark, data_dir), table.read()
     table.delete(removal_keys(removals))
     return line_removal_report(before, removals)

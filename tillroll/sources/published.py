@@ -72,20 +72,23 @@ class PublishedTable:
         keep_existing = sc._gateway.new_array(getattr(self._hadoop, "Options$Rename"), 0)
         context.rename(self._fs.makeQualified(draft), self._fs.makeQualified(final), keep_existing)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, dealt: bool = False) -> dict[str, str]:
         """Write rows to a new folder; the place of each part in it. Large parts are split over tasks."""
         folder = posixpath.join("files", uuid.uuid4().hex)
         named = rows.withColumn(_PART, F.coalesce(self.part.cast("string"), F.lit("none")))
-        named.hint("rebalance", _PART).write.partitionBy(_PART).parquet(posixpath.join(self.base, folder))
+        named = named if dealt else named.hint("rebalance", _PART)
+        named.write.partitionBy(_PART).parquet(posixpath.join(self.base, folder))
         written = [s.getPath().getName() for s in self._fs.listStatus(self._path(folder)) if s.isDirectory()]
         return {n.split("=", 1)[1]: posixpath.join(folder, n) for n in written if n.startswith(f"{_PART}=")}
 
-    def replace(self, rows: DataFrame, facts: Callable[[int], dict] = lambda _: {}) -> None:
+    def replace(self, rows: DataFrame, facts: Callable[[int], dict] = lambda _: {}, dealt: bool = False) -> None:
         """Publish ``rows`` as the whole table.
 
+        With ``dealt``, every part lies in few tasks already, and rows aren't shuffled again.
+
         ``facts`` gets the number of rows written; what it returns is kept with the version.
         """
-        schema, parts = json.loads(rows.schema.json()), self._write(rows)
+        schema, parts = json.loads(rows.schema.json()), self._write(rows, dealt)
         written = self.read(Version(0, schema, parts, {})).count()  # from the files' footers
         self._switch(self.current(), schema, parts, facts(written))
 
