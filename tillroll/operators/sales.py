@@ -364,17 +364,48 @@ def revenue_change_drivers(clean: DataFrame) -> DataFrame:
     return compared.select(year.alias("invoice_year"), month.alias("invoice_month"), *(c for c in months.columns if c != "_month"))
 
 
+_CUBE_KEYS = ["invoice_year", "invoice_month", "country", "stock_code"]
+_CUBE_TIMES = {"month": ["invoice_year", "invoice_month"], "year": ["invoice_year"], "all": []}
+_CUBE_LEVEL = ["time_level", "by_country", "by_product"]
+
+
+def _cube_distinct(lines: DataFrame, who: str, name: str) -> DataFrame:
+    """How many distinct ``who`` each cell of the cube has, at all levels.
+
+    Each ``who`` brings all its months and countries together, for each product and over all.
+    So a task can count it once at every level, and only counts are shuffled from there.
+    """
+    place = ["invoice_year", "invoice_month", "country"]
+    known = lines.where(F.col(who).isNotNull())
+    places = F.collect_set(F.struct(*place)).alias("places")
+    with_product = known.repartition(who, "stock_code").groupBy(who, "stock_code").agg(places)
+    over_all = known.select(who, *place).distinct().groupBy(who).agg(places).withColumn("stock_code", F.lit(None).cast("string"))
+
+    def seen(time: str, by_country: bool) -> F.Column:
+        kept = [*_CUBE_TIMES[time], *(["country"] if by_country else [])]
+        of = lambda p: [(p[c] if c in kept else F.when(F.lit(False), p[c])).alias(c) for c in place]
+        return F.array_distinct(F.transform("places", lambda p: F.struct(F.lit(time).alias("time_level"), F.lit(by_country).alias("by_country"), *of(p))))
+
+    every = F.inline(F.concat(*(seen(time, by_country) for time in _CUBE_TIMES for by_country in (False, True))))
+    cells = (rows.select(every, "stock_code", F.lit(by).alias("by_product")) for rows, by in ((with_product, True), (over_all, False)))
+    by_product, total = (c.groupBy(*_CUBE_LEVEL, *_CUBE_KEYS).agg(F.count("*").alias(name)) for c in cells)
+    return by_product.union(total)
+
+
 def sales_cube(clean: DataFrame) -> DataFrame:
     """Revenue, units, invoices and customers at every level of month, country and product."""
-    times = (("month", ["invoice_year", "invoice_month"]), ("year", ["invoice_year"]), ("all", []))
-    keys = ["invoice_year", "invoice_month", "country", "stock_code"]
-    sets = [[*time, *country, *code] for _, time in times for country in ([], ["country"]) for code in ([], ["stock_code"])]
+    keys = _CUBE_KEYS
+    sets = [[*time, *country, *code] for time in _CUBE_TIMES.values() for country in ([], ["country"]) for code in ([], ["stock_code"])]
     lines = sale_lines(clean).select(*keys, "line_revenue", "quantity", "invoice_no", "customer_id")
-    cube = lines.groupingSets([[F.col(c) for c in s] for s in sets], *(F.col(c) for c in keys)).agg(
+    finest = lines.groupBy(*keys).agg(F.sum("line_revenue").alias("revenue"), F.sum("quantity").alias("units"))
+    sums = finest.groupingSets([[F.col(c) for c in s] for s in sets], *(F.col(c) for c in keys)).agg(
         F.when(F.grouping("invoice_month") == 0, "month").when(F.grouping("invoice_year") == 0, "year").otherwise("all").alias("time_level"),
         (F.grouping("country") == 0).alias("by_country"), (F.grouping("stock_code") == 0).alias("by_product"),
-        F.coalesce(F.sum("line_revenue"), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
-        F.count_distinct("invoice_no").alias("invoices"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("revenue").alias("revenue"), F.sum("units").alias("units"),
+    )
+    parts = [sums, _cube_distinct(lines, "invoice_no", "invoices"), _cube_distinct(lines, "customer_id", "customers")]
+    cube = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    return cube.groupBy(*_CUBE_LEVEL, *keys).agg(
+        total("revenue").cast("decimal(24,2)").alias("revenue"), *(total(c).alias(c) for c in ("units", "invoices", "customers"))
     )
-    return cube.select("time_level", "by_country", "by_product", *keys, "revenue", "units", "invoices", "customers")
