@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import LINE_COLUMNS, is_sale, line_revenue, pct, standard_code, transaction_type
-from .cleaning import REMOVAL_KEY, standardise_lines
+from .cleaning import REMOVAL_KEY, copies_together, standardise_lines
 
 
 def _month(ts: str) -> F.Column:
@@ -23,8 +23,7 @@ def delivery_audit(raw: DataFrame) -> DataFrame:
     A line belongs to the file that brought it first. Copies in that file are
     repeats, copies in other files were delivered again.
     """
-    lines = standardise_lines(raw, "source_file", "loaded_at")
-    # Copies within a file are counted before the shuffle, so a much repeated line stays small.
+    lines = copies_together(standardise_lines(raw, "source_file", "loaded_at"))
     per_file = lines.groupBy(*LINE_COLUMNS, "source_file").agg(F.count("*").alias("copies"), F.min("loaded_at").alias("loaded_at"))
     first = F.first("source_file").over(Window.partitionBy(*LINE_COLUMNS).orderBy("loaded_at", "source_file"))
     told = per_file.withColumn("is_first", F.col("source_file") == first)
@@ -43,7 +42,7 @@ def month_close_restatement(raw: DataFrame, removals: DataFrame) -> DataFrame:
     One pass over the lines gives both: a line counts at close if its first copy
     came before the next month began and no request had named it by then.
     """
-    known = standardise_lines(raw, "loaded_at").groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("known_from"))
+    known = copies_together(standardise_lines(raw, "loaded_at")).groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("known_from"))
     requests = removals.select("invoice_no", standard_code("stock_code").alias("stock_code"), "requested_at")
     gone = requests.groupBy(*REMOVAL_KEY).agg(F.min("requested_at").alias("gone_from"))
     close = F.add_months(_month("invoice_date"), 1).cast("timestamp")
