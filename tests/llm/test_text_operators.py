@@ -192,6 +192,16 @@ def test_near_copies_of_a_line_are_found_among_unlike_lines_with_a_common_phrase
     assert {r.doc_id: r.n_removed for r in fuzzy_lines.without_repeated_lines(texts).collect()} == {i: i // 40 for i in range(80)}
 
 
+def test_near_copies_in_a_block_give_fewer_links_than_lines(spark):
+    # Made-up lines: 60 near copies, any two of which are alike, and one other line.
+    line = " ".join(f"word{i * i}" for i in range(60))
+    lines = [(i, f"{line} ending {i}") for i in range(60)] + [(60, line[::-1])]
+    texts = spark.createDataFrame(lines, "content long, line string")
+    links = fuzzy_lines._compared(texts.select("content", F.lit(1).cast("long").alias("block")), texts, 0.8).collect()
+    assert len(links) == 59
+    assert {x for link in links for x in link} == set(range(60))
+
+
 def test_page_text_leaves_out_everything_around_the_article():
     page = (
         "<html><head><title>T</title></head><body><nav><a href=a>Home</a></nav><div class='ad'>Buy now</div>"

@@ -2,146 +2,190 @@
 
 A line is described by its character shingles: the characters that follow each
 place of it, whatever they are. The lowest hashes of the shingles at the starts of
-words are its MinHash signature; lines that share two of them are candidates, whose
-whole shingle sets are then compared: first with one line for all that share a key,
-then among those that are still apart. Lines travel as text, and their shingles are
-cut where two of them meet. Linked lines form components, and of each component the
-first line stays.
+words are its MinHash signature; lines that share two of them meet. All lines that
+met the same one, the hub, are dealt into blocks together with it, and inside a block
+whole shingle sets are compared. Lines of a large group that are then still apart are
+compared across its blocks. Lines travel as text, and their shingles are cut where
+they are compared. Linked lines form components, and of each component the first
+line stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from . import characters
 from .components import components
+from .ngram_join import meetings, spanning_links
+from .words import mix, slices
 from ..sources.sinks import discard, materialise
 
 MIN_SIMILARITY = 0.8
 
-# Scripts from Thai on put more into a character, and most of them no spaces between words.
-_DENSE = r"[\p{L}&&[^\x00-\u0DFF]]"
-_EVERYWHERE = rf"(?s)(?=({_DENSE}.{{3}}|.{{8}}))."
-# Long words, such as hashes, start anew every 12 characters.
-_AT_WORDS = rf"(?s)(?=({_DENSE}.{{3}}|.{{12}}))(?:{_DENSE}|[\p{{L}}\p{{N}}&&[\x00-\u0DFF]]{{1,12}}+)"
 _SIGNATURE = 4
-# Characters in a block of lines that one row holds to compare them.
+_PAIRS = [(i, j) for j in range(_SIGNATURE) for i in range(j)]
+# Characters in a block of lines that are compared at once, and the least that a line counts for.
 _BLOCK_CHARACTERS = 1 << 16
+_LEAST_CHARACTERS = 100
 
 
-def _folded(line: Column) -> Column:
-    return F.lower(F.btrim(line, F.lit(" \t\r\f\v")))
-
+def _contents(lines: pa.Array) -> np.ndarray:
+    """A number for each line that lines share exactly if they are equal."""
+    offsets = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset : lines.offset + len(lines) + 1].tolist()
+    data = memoryview(lines.buffers()[2] or b"")
+    digests = [hashlib.blake2b(data[a:b], digest_size=8).digest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    return np.frombuffer(b"".join(digests), np.int64)
 
-def _shingles(line: Column, places: str) -> Column:
-    """Distinct hashes of the shingles at the given places; none for a line shorter than a shingle."""
-    found = F.regexp_extract_all(_folded(line), F.lit(places))
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
 
+def _split(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """(text, place in it, line without outer white space) of all lines, in slices."""
+    for first, part in slices(texts, characters.SLICE_BYTES):
+        split = pc.split_pattern(part, "\n")
+        text = pc.list_parent_indices(split).to_numpy()
+        place = np.arange(len(text)) - np.searchsorted(text, text)
+        for at, lines in slices(pc.utf8_trim(split.flatten(), " \t\r\f\v"), characters.SLICE_BYTES):
+            yield first + text[at : at + len(lines)], place[at : at + len(lines)], lines
 
-def _signature(line: Column) -> Column:
-    return F.slice(F.sort_array(_shingles(line, _AT_WORDS)), 1, _SIGNATURE)
 
+def _bands(found: characters.Characters) -> pa.Array:
+    """A key for every two of a line's lowest hashes; a line with few of them also has a key for each."""
+    lowest, count = characters.lowest_at_words(found, _SIGNATURE)
+    pairs = [mix(lowest[:, i] * np.uint64(3) + mix(lowest[:, j])) for i, j in _PAIRS]
+    keys = np.column_stack([*pairs, lowest]).view(np.int64)
+    held = np.column_stack([*(count > j for _, j in _PAIRS), *((count > i) & (count < _SIGNATURE) for i in range(_SIGNATURE))])
+    ends = np.concatenate([[0], np.cumsum(held.sum(axis=1))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[held]))
 
-def _bands(signature: Column) -> Column:
-    """A key for every two of the lowest hashes; a line with few of them also has a key for each."""
-    at = lambda i: F.get(signature, F.lit(i))
-    pairs = [(i, j) for j in range(_SIGNATURE) for i in range(j)]
-    keys = F.array_compact(F.array(*(F.when(at(j).isNotNull(), F.xxhash64(at(i), at(j))) for i, j in pairs)))
-    return F.when(F.size(signature) < _SIGNATURE, F.concat(keys, signature)).otherwise(keys)
 
-
-def _lines(documents: DataFrame) -> DataFrame:
-    """One row for each line with a letter: document, place, text and content hash.
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place, content and bands of every line with a letter.
 
     Other lines are layout (brackets, separators, numbers) and are left alone.
     """
-    lines = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.where(F.col("line").rlike(r"\p{L}")).withColumn("content", F.xxhash64(_folded(F.col("line"))))
-
-
-def _alike(a: Column, b: Column, min_similarity: float) -> Column:
-    """Whether the Jaccard similarity of two shingle sets is large enough; sizes that rule it out are looked at first."""
-    shared, both = F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)
-    possible = F.least(F.size(a), F.size(b)) >= min_similarity * F.greatest(F.size(a), F.size(b))
-    return possible & (shared >= min_similarity * (both - shared))
-
-
-def _links_within(met: DataFrame, groups: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Links, written already, between lines that share a band and are still in different groups.
-
-    The lines of a band are dealt into blocks, and every two blocks (i, j) meet in
-    one row. So a row has a bound, a large band is shared out, and only links come out.
-    Lines in the group of the band's first line have blocks of their own, which don't
-    meet each other; a few strays beside a large group make few copies.
+    for batch in batches:
+        for text, place, lines in _split(batch.column("text")):
+            found = characters.read(lines)
+            rows = pa.table({
+                "doc_id": batch.column("doc_id").take(pa.array(text)), "place": pa.array(place, pa.int32()),
+                "content": _contents(lines), "bands": _bands(found),
+            })
+            yield from rows.filter(pa.array(characters.has_letter(found))).to_batches()
+
+
+def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(content, line) of the wanted contents of each text."""
+    for batch in batches:
+        wanted = batch.column("wanted")
+        asked = wanted.flatten().to_numpy()
+        for _, _, lines in _split(batch.column("text")):
+            content = _contents(lines)
+            found = np.flatnonzero(np.isin(content, asked))
+            found = found[np.unique(content[found], return_index=True)[1]]
+            yield pa.RecordBatch.from_arrays([pa.array(content[found]), lines.take(pa.array(found)).cast(pa.string())], ["content", "line"])
+
+
+def _links(percent: float):
+    """Rows sorted by block: links that connect the lines of each block as far as their similarities do."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, contents, sets = None, [], []
+
+        def linked() -> np.ndarray:
+            return np.array(contents, np.int64)[spanning_links(sets, percent)] if len(sets) > 1 else np.empty((0, 2), np.int64)
+
+        for batch in batches:
+            links = [np.empty((0, 2), np.int64)]
+            keys, members = (batch.column(c).to_pylist() for c in ("block", "content"))
+            for first, part in slices(batch.column("line"), characters.SLICE_BYTES):
+                for at, grams in enumerate(characters.shingle_sets(part), first):
+                    if keys[at] != block:
+                        links.append(linked())
+                        block, contents, sets = keys[at], [], []
+                    if len(grams):
+                        contents.append(members[at])
+                        sets.append(grams)
+            ends = np.concatenate(links)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+        ends = linked()
+        yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+    return run
+
+
+def _compared(blocks: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Links between the lines (content) of each block."""
+    rows = blocks.join(texts.select("content", "line"), "content").repartition("block").sortWithinPartitions("block")
+    return rows.select("block", "content", "line").mapInArrow(_links(round(100 * min_similarity, 6)), "a long, b long")
+
+
+def _part(n: str | Column) -> Column:
+    return F.pmod(F.xxhash64("content"), n).cast("int")
+
+
+def _links_across(stars: DataFrame, groups: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Links between lines around one hub that lie in different blocks and are still in different groups.
+
+    The lines are dealt anew, and every two blocks (i, j) meet. Lines in the hub's
+    group have blocks of their own, which don't meet each other; a few strays beside
+    a large group make few copies.
     """
-    grouped = met.join(groups.withColumnRenamed("node", "content"), "content", "left").select(
-        "band", "content", F.coalesce("component", "content").alias("component")
-    )
-    # Two lines of a band have been compared already.
-    apart = grouped.groupBy("band").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), F.min_by("component", "content").alias("first")
+    group = groups.withColumnRenamed("node", "content")
+    hubs = group.select(F.col("content").alias("b"), F.col("component").alias("hub"))
+    grouped = stars.join(group, "content", "left").join(hubs, "b", "left").select(
+        "b", "content", "size", (F.coalesce("component", "content") != F.coalesce("hub", "b")).alias("stray")
     )
-    mixed = grouped.join(apart.where("x <> y and n > 2").select("band", "first"), "band").withColumn("stray", F.col("component") != F.col("first"))
-    members = materialise(mixed.drop("first").join(texts.select("content", F.length("line").alias("size")), "content"), "line_members")
-    filled = lambda stray: F.ceil(F.sum(F.when(F.col("stray") == stray, F.col("size"))) / _BLOCK_CHARACTERS).cast("int")
-    blocks = members.groupBy("band").agg(filled(False).alias("settled"), filled(True).alias("strays"))
-    within = lambda n: F.pmod(F.xxhash64("content"), F.col(n)).cast("int")
-    own = F.when(F.col("stray"), F.col("settled") + within("strays")).otherwise(within("settled"))
+    filled = lambda stray: F.ceil(F.sum(F.when(F.col("stray") == stray, F.col("size")).otherwise(0)) / _BLOCK_CHARACTERS).cast("int")
+    counts = grouped.groupBy("b").agg(filled(False).alias("settled"), filled(True).alias("strays")).where("strays > 0")
+    own = F.when(F.col("stray"), F.col("settled") + _part(F.col("strays"))).otherwise(_part(F.col("settled")))
     others = F.sequence(F.when(F.col("stray"), F.lit(0)).otherwise(F.col("settled")), F.col("settled") + F.col("strays") - 1)
-    copies = members.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(others))
-    copies = copies.select("band", "content", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    line = F.struct("own", "content", "component", "line")
-    met_blocks = copies.join(texts, "content").groupBy("band", "i", "j").agg(F.collect_list(line).alias("lines"))
-    cut = lambda x: F.struct(x["own"].alias("own"), x["content"].alias("content"), x["component"].alias("component"), _shingles(x["line"], _EVERYWHERE).alias("shingles"))
-
-    def new_link(a: Column, b: Column) -> Column:
-        once = (a["own"] < b["own"]) | ((F.col("i") == F.col("j")) & (a["content"] < b["content"]))
-        return once & (a["component"] != b["component"]) & _alike(a["shingles"], b["shingles"], min_similarity)
-
-    def links_of(lines: Column) -> Column:
-        of = lambda a: F.transform(F.filter(lines, lambda b: new_link(a, b)), lambda b: F.struct(a["content"].alias("a"), b["content"].alias("b")))
-        return F.flatten(F.transform(lines, of))
-
-    # An array of one element binds the shingles, so that each line is cut once.
-    links = met_blocks.select("i", "j", F.inline(F.flatten(F.transform(F.array(F.transform("lines", cut)), links_of)))).select("a", "b")
-    links = materialise(links, "line_links")
-    discard(members)
-    return links
+    copies = grouped.join(counts, "b").withColumn("own", own).withColumn("other", F.explode(others))
+    block = F.xxhash64("b", F.least("own", "other"), F.greatest("own", "other"))
+    return _compared(copies.select("content", block.alias("block")), texts, min_similarity)
+
+
+def _groups(texts: DataFrame, met: DataFrame, min_similarity: float) -> DataFrame:
+    """(node, component) of the contents that are alike; ``met`` holds each content ``a`` with its hubs ``b``."""
+    size = F.greatest(F.length("line"), F.lit(_LEAST_CHARACTERS)).alias("size")
+    members = met.select("b", F.col("a").alias("content")).join(texts.select("content", size), "content")
+    counts = members.groupBy("b").agg(F.ceil(F.sum("size") / _BLOCK_CHARACTERS).cast("int").alias("parts"))
+    stars = materialise(members.join(counts, "b"), "line_stars", free_shuffles=False)
+    hubs = counts.select(F.col("b").alias("content"), "b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    dealt = stars.select("content", "b", _part(F.col("parts")).alias("part")).union(hubs)
+    groups = components(_compared(dealt.select("content", F.xxhash64("b", "part").alias("block")), texts, min_similarity), "a", "b")
+    more = materialise(_links_across(stars.where("parts > 1"), groups, texts, min_similarity), "line_links")
+    discard(stars)
+    if more.isEmpty():
+        return groups
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), "a", "b")
 
 
 def repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(doc_id, place) of every line that repeats an earlier one, exactly or nearly."""
-    lines = _lines(documents)
-    # A column of its own, so that each line's signature is made once.
-    lowest = lines.withColumn("lowest", _signature(F.col("line")))
-    signed = materialise(lowest.select("doc_id", "place", "content", _bands(F.col("lowest")).alias("bands")), "line_signatures")
-    spot = F.struct("doc_id", "place")
-    contents = signed.groupBy("content").agg(F.min(spot).alias("first"))
-
-    bands = signed.select("content", F.explode("bands").alias("band")).distinct()
-    meetings = bands.groupBy("band").agg(F.min("content").alias("b"), F.count("*").alias("n")).where("n > 1")
-    met = materialise(bands.join(meetings, "band").select("band", "content", "b"), "line_bands")
-    pairs = met.where("content <> b").select(F.col("content").alias("a"), "b").distinct()
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
-    # The text of a content is read once, at its first place.
-    found = _lines(documents).drop("content").join(asked.select("content", "first.*"), ["doc_id", "place"])
-    texts = materialise(found.select("content", "line").dropDuplicates(["content"]), "line_texts")
-    side = lambda name: texts.select(F.col("content").alias(name), F.col("line").alias(f"line_{name}"))
-    sets = F.struct(*(_shingles(F.col(f"line_{name}"), _EVERYWHERE).alias(name) for name in ("a", "b")))
-    similar = F.exists(F.array(sets), lambda s: _alike(s["a"], s["b"], min_similarity))
-    links = pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
-    groups = components(links, "a", "b")
-    more = _links_within(met, groups, texts, min_similarity)
+    folded = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
+    lines = materialise(folded.mapInArrow(_signed, "doc_id long, place int, content long, bands array<long>"), "line_signatures", free_shuffles=False)
+    bands = lines.select(F.explode("bands").alias("band"), "content").repartition("band").sortWithinPartitions("band", "content")
+    met = materialise(bands.mapInArrow(meetings, "a long, b long").distinct(), "line_meetings")
+
+    # The text of a content is read once, in the first document that has it.
+    asked = met.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    firsts = lines.groupBy("content").agg(F.min("doc_id").alias("doc_id")).join(asked, "content")
+    wanted = folded.join(firsts.groupBy("doc_id").agg(F.collect_list("content").alias("wanted")), "doc_id")
+    found = wanted.select("text", "wanted").mapInArrow(_wanted_lines, "content long, line string")
+    texts = materialise(found.dropDuplicates(["content"]), "line_texts")
+    groups = _groups(texts, met, min_similarity).withColumnRenamed("node", "content")
     discard(met, texts)
-    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), "a", "b")
-
-    groups = groups.withColumnRenamed("node", "content")
-    placed = contents.join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))
-    kept = placed.groupBy("component").agg(F.min("first").alias("kept"))
-    kept = placed.join(kept, "component").select("content", "kept")
-    repeated = materialise(signed.join(kept, "content").where(spot != F.col("kept")).select("doc_id", "place"), "repeated_lines")
-    discard(signed)
+
+    placed = lines.join(groups, "content", "left").select("doc_id", "place", F.coalesce("component", "content").alias("group"))
+    nth = F.rank().over(Window.partitionBy("group").orderBy("doc_id", "place"))
+    repeated = materialise(placed.withColumn("nth", nth).where("nth > 1").select("doc_id", "place"), "repeated_lines")
+    discard(lines)
     return repeated
 
 

@@ -136,7 +136,7 @@ def _paths(words: int, percent: int):
     return run
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by (node, class): link each class to the first one of its node."""
     last_node = last_class = hub = None
     for batch in batches:
@@ -208,36 +208,42 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return close.join(of("a", "grams"), "a").join(of("b", "grams"), "b").mapInArrow(_linked(percent), "a long, b long")
 
 
+def spanning_links(sets: list[np.ndarray], percent: float) -> np.ndarray:
+    """Pairs of positions that connect the sets as far as their similarities do; fewer pairs than sets."""
+    sizes = np.array([len(x) for x in sets])
+    grams, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    # Only n-grams of several sets can overlap; they are numbered anew, without gaps.
+    shared = uses[column] > 1
+    row, column = row[shared], (np.cumsum(uses > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    overlap = np.zeros((len(sets), len(sets)), np.float32)
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = max(1, min(_COLUMNS, columns))
+    for low in range(0, columns, width):
+        i, j = np.searchsorted(column, [low, low + width])
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[row[i:j], column[i:j] - low] = 1
+        overlap += holds @ holds.T
+    linked = overlap * (100 + percent) >= percent * (sizes[:, None] + sizes)
+    edges, todo = [], np.ones(len(sets), bool)
+    for root in range(len(sets)):
+        reached = [root] if todo[root] else []
+        todo[root] = False
+        for at in reached:
+            found = np.flatnonzero(linked[at] & todo)
+            todo[found] = False
+            reached.extend(found.tolist())
+            edges.extend((at, to) for to in found.tolist())
+    return np.array(edges, np.int64).reshape(-1, 2)
+
+
 def _links_within(percent: int):
     """Links that connect the sets of one block pair as far as their similarities do."""
 
     def run(rows: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("grams")]
-        sizes = np.array([len(x) for x in sets])
-        grams, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(len(sets)), sizes)
-        # Only n-grams of several sets can overlap; they are numbered anew, without gaps.
-        shared = uses[column] > 1
-        row, column = row[shared], (np.cumsum(uses > 1) - 1)[column[shared]]
-        order = np.argsort(column, kind="stable")
-        row, column = row[order], column[order]
-        overlap = np.zeros((len(sets), len(sets)), np.float32)
-        for low in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
-            i, j = np.searchsorted(column, [low, low + _COLUMNS])
-            holds = np.zeros((len(sets), _COLUMNS), np.float32)
-            holds[row[i:j], column[i:j] - low] = 1
-            overlap += holds @ holds.T
-        linked = overlap * (100 + percent) >= percent * (sizes[:, None] + sizes)
-        edges, todo = [], np.ones(len(sets), bool)
-        for root in range(len(sets)):
-            reached = [root] if todo[root] else []
-            todo[root] = False
-            for at in reached:
-                found = np.flatnonzero(linked[at] & todo)
-                todo[found] = False
-                reached.extend(found.tolist())
-                edges.extend((at, to) for to in found.tolist())
-        ends = np.array(edges, np.int64).reshape(-1, 2)
+        ends = spanning_links([np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("grams")], percent)
         classes = rows.column("class").to_numpy()
         return pa.table({"a": classes[ends[:, 0]], "b": classes[ends[:, 1]]})
 
@@ -311,7 +317,7 @@ def ngram_groups(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent:
     classes = classed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     # Paths can be larger than the texts, so they go straight into the shuffle and are never written to a table.
     nodes = texts.select("text").mapInArrow(_paths(words, min_percent), "node long, class long").repartition("node")
-    met = nodes.sortWithinPartitions("node", "class").mapInArrow(_meetings, "a long, b long")
+    met = nodes.sortWithinPartitions("node", "class").mapInArrow(meetings, "a long, b long")
     tried = materialise(met.distinct(), "ngram_meetings")
     asked = tried.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
     wanted = texts.join(asked, "doc_id").dropDuplicates(["class"]).select("class", "text")
