@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,24 @@ def test_near_copies_around_the_threshold_equal_brute_force(spark, monkeypatch):
     assert got == dict(enumerate(group)) and 1 < len(set(group)) < 80
 
 
+def test_only_large_sets_that_may_link_are_compared_whole():
+    rng = np.random.default_rng(5)
+    grams = np.unique(rng.integers(0, 1 << 63, 40000, dtype=np.uint64))
+    rng.shuffle(grams)
+    # Two unlike sets, two of unlike sizes, and two near copies whose parities have 4096 and 8192 buckets.
+    pairs = [(grams[:20000], grams[20000:]), (grams[:5000], grams[:14000]), (grams[:4000], grams[:4400])]
+    sides = {}
+    for side, sets in zip("ab", zip(*pairs, strict=True), strict=True):
+        sides |= {side: [0, 1, 2], f"n_{side}": [len(x) for x in sets], f"bits_{side}": [ngram_join._parities(x) for x in sets]}
+    (kept,) = ngram_join._may_link(80)(iter([pa.RecordBatch.from_pydict(sides)]))
+    assert kept.to_pydict() == {"a": [2], "b": [2]}
+
+    for i, (a, b) in enumerate(pairs):
+        bits = [ngram_join._parities(a), ngram_join._parities(b)]
+        rows = pa.table({"b": [9, 9], "class": [1, 2], "component": [1, 2], "n": [len(a), len(b)], "bits": bits})
+        assert ngram_join._with_partners(80)(rows)["class"].to_pylist() == ([1, 2] if i == 2 else [])
+
+
 def test_repeated_passages_equal_brute_force(docs, no_docs):
     seen, want = set(), {}
     for i, text in enumerate(TEXTS):

@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ MIN_PERCENT = 80
 _BLOCK_GRAMS = 1 << 16
 _COLUMNS = 1 << 12
 
-# Buckets of the short description by which most pairs are ruled out.
+# Least buckets of the short description by which most pairs are ruled out.
 _BITS = 4096
 
 
@@ -156,8 +157,30 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parities(grams: np.ndarray) -> bytes:
-    """One bit for each of ``_BITS`` buckets: whether an odd number of n-grams falls into it."""
-    return np.packbits(np.bincount(grams.view(np.int64) & (_BITS - 1), minlength=_BITS) & 1).tobytes()
+    """One bit for each bucket: whether an odd number of n-grams falls into it.
+
+    The buckets are a power of two and no fewer than the n-grams, since the parities
+    of sets that overfill them look alike whatever the sets hold.
+    """
+    buckets = max(_BITS, 1 << (len(grams) - 1).bit_length())
+    return np.packbits(np.bincount(grams.view(np.int64) & (buckets - 1), minlength=buckets) & 1).tobytes()
+
+
+def _folded(bits: pa.Array, size: int) -> np.ndarray:
+    """The parities of each row as they are with only ``size`` bytes of buckets, which no row has fewer of."""
+    held, lengths = bits.to_pylist(), pc.binary_length(bits).to_numpy(zero_copy_only=False)
+    folded = np.empty((len(held), size // 8), np.uint64)
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        whole = np.frombuffer(b"".join([held[row] for row in rows]), np.uint64)
+        folded[rows] = np.bitwise_xor.reduce(whole.reshape(len(rows), -1, size // 8), axis=1)
+    return folded
+
+
+def _near(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+    """False where parities or sizes show that two sets differ in more n-grams than linked sets do."""
+    differing = np.maximum(np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64), np.abs(n_a - n_b))
+    return differing * (100 + percent) <= (n_a + n_b) * (100 - percent)
 
 
 def _sets(words: int):
@@ -175,16 +198,18 @@ def _sets(words: int):
 
 
 def _may_link(percent: int):
-    """Drop pairs whose parities differ in more buckets than linked sets differ in n-grams."""
+    """Drop pairs whose parities or sizes rule out a link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("bits_a", "bits_b"))
-            differing = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-            sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            keep = differing * (100 + percent) <= sizes * (100 - percent)
+            lengths = [pc.binary_length(batch.column(c)).to_numpy(zero_copy_only=False) for c in ("bits_a", "bits_b")]
+            sizes = np.minimum(*lengths)
+            keep = np.zeros(len(batch), bool)
+            for size in np.unique(sizes):
+                rows = np.flatnonzero(sizes == size)
+                pairs = batch.take(pa.array(rows))
+                bits = (_folded(pairs.column(c), int(size)) for c in ("bits_a", "bits_b"))
+                keep[rows] = _near(*bits, *(pairs.column(c).to_numpy() for c in ("n_a", "n_b")), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
@@ -251,16 +276,23 @@ def _links_within(percent: int):
 
 
 def _with_partners(percent: int):
-    """Members of a block pair that may link with one of another group, by their parities."""
+    """Members of a block pair that may link with one of another group, by their parities and sizes."""
 
     def run(rows: pa.Table) -> pa.Table:
-        bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(rows), -1)
-        sizes, component = rows.column("n").to_numpy(), rows.column("component").to_numpy()
+        held = rows.column("bits").combine_chunks()
+        lengths = pc.binary_length(held).to_numpy(zero_copy_only=False)
+        n, component = rows.column("n").to_numpy(), rows.column("component").to_numpy()
         keep = np.zeros(len(rows), bool)
-        for i in range(len(rows)):
-            others = np.flatnonzero(component != component[i])
-            differing = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            keep[i] = (differing * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)).any()
+        for length in np.unique(lengths):
+            # Each member meets those with as many buckets or more.
+            longer = np.flatnonzero(lengths >= length)
+            bits = _folded(held.take(pa.array(longer)), int(length))
+            for at in np.flatnonzero(lengths[longer] == length):
+                row = longer[at]
+                others = np.flatnonzero(component[longer] != component[row])
+                near = longer[others[_near(bits[others], bits[at], n[longer[others]], n[row], percent)]]
+                keep[near] = True
+                keep[row] |= len(near) > 0
         return rows.select(["b", "class"]).filter(pa.array(keep))
 
     return run
@@ -291,8 +323,9 @@ def _links_around(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent:
         "b", "class", F.coalesce("component", "class").alias("component")
     )
     mixed = grouped.groupBy("b").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("b")
-    around = materialise(grouped.join(mixed, "b"), "ngram_stars")
-    described = _dealt(around, F.lit(_BITS // 64)).join(sets.select("class", "n", "bits"), "class")
+    sizes = sets.select("class", (F.octet_length("bits") / 8).alias("size"))
+    around = materialise(grouped.join(mixed, "b").join(sizes, "class"), "ngram_stars")
+    described = _dealt(around, F.col("size")).join(sets.select("class", "n", "bits"), "class")
     likely = described.groupBy("b", "i", "j").applyInArrow(_with_partners(percent), "b long, class long").distinct()
     likely = materialise(likely.join(sets.select("class", "n"), "class"), "ngram_likely")
     discard(around)
